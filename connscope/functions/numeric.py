@@ -1,0 +1,43 @@
+"""Lenient parsing of numeric text.
+
+A cell parses when, after trimming outer white space, it is an optionally signed
+decimal number written with ASCII digits, an optional fraction and an optional
+exponent (the pattern below), and its value is finite. Everything else (inf, NaN,
+1,024, 12abc, ?) is invalid. Integer columns keep the value truncated toward zero
+when it fits in 64 bits.
+
+The check avoids a regular expression per cell: text made only of the characters
+``0-9 . e E + -`` that the JVM's decimal parser accepts is exactly the text matching
+the pattern, since that parser's grammar without type suffixes, hex or named values
+is the same decimal grammar.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMBER_CHARS = "0123456789.eE+-"
+
+
+def parse_double_trimmed(t: Column) -> Column:
+    """Finite double value of already trimmed numeric text, else null."""
+    v = t.try_cast("double")
+    only_number_chars = (F.length(t) > 0) & (F.translate(t, _NUMBER_CHARS, "") == "")
+    return F.when(only_number_chars & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+
+
+def parse_integer_trimmed(t: Column) -> Column:
+    """Truncated bigint value of already trimmed numeric text, else null (also when it
+    does not fit in 64 bits). Plain decimals are truncated on their text, which is
+    exact for any number of digits; numbers with an exponent go through a wide decimal."""
+    whole = F.substring_index(t, ".", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    scientific = t.try_cast("decimal(38,18)").try_cast("bigint")
+    has_exponent = (F.instr(t, "e") > 0) | (F.instr(t, "E") > 0)
+    return F.when(parse_double_trimmed(t).isNotNull(), F.when(has_exponent, scientific).otherwise(plain))
+
+
+def parse_column_trimmed(t: Column, integer: bool) -> Column:
+    return parse_integer_trimmed(t) if integer else parse_double_trimmed(t)
