@@ -41,3 +41,25 @@ def parse_integer_trimmed(t: Column) -> Column:
 
 def parse_column_trimmed(t: Column, integer: bool) -> Column:
     return parse_integer_trimmed(t) if integer else parse_double_trimmed(t)
+
+
+def parse_integer(c: Column) -> Column:
+    """parse_integer_trimmed of the raw cell. Most cells are plain integers, which a
+    direct cast converts exactly; only the rest take the full trim-and-check path."""
+    from connscope.functions.text import strip_white_space
+
+    return F.coalesce(c.try_cast("bigint"), parse_integer_trimmed(strip_white_space(c)))
+
+
+def parse_double(c: Column) -> Column:
+    """parse_double_trimmed of the raw cell. Text that casts to a decimal is exactly the
+    decimal grammar (no named values, suffixes or hexadecimal), so it parses directly;
+    only the rest take the full trim-and-check path."""
+    from connscope.functions.text import strip_white_space
+
+    fast = F.when(c.try_cast("decimal(38,18)").isNotNull(), c.try_cast("double"))
+    return F.coalesce(fast, parse_double_trimmed(strip_white_space(c)))
+
+
+def parse_column(c: Column, integer: bool) -> Column:
+    return parse_integer(c) if integer else parse_double(c)

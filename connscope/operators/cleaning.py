@@ -8,7 +8,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connscope.functions.numeric import NUMBER_PATTERN, parse_column_trimmed, parse_double_trimmed, parse_integer_trimmed
+from connscope.functions.numeric import NUMBER_PATTERN, parse_column, parse_double, parse_integer
 from connscope.functions.text import missing_to_null, normalize_category, strip_white_space
 from connscope.schema import (
     CATEGORICAL_COLUMNS,
@@ -25,7 +25,6 @@ from connscope.schema import (
 from connscope.sources.raw import check_columns
 
 _INTEGER_SET = set(INTEGER_COLUMNS)
-NUMERIC_SET = set(NUMERIC_COLUMNS)
 
 
 def tag_and_combine(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
@@ -94,40 +93,31 @@ def normalize_categoricals(df: DataFrame) -> DataFrame:
     )
 
 
-def trim_numeric(df: DataFrame) -> DataFrame:
-    """Trim outer white space of the 38 numeric text columns, once per cell."""
-    return df.select(*[strip_white_space(F.col(c)).alias(c) if c in NUMERIC_SET else F.col(c) for c in df.columns])
-
-
 def coerce_numeric(df: DataFrame) -> DataFrame:
     """Parse the 23 integer and 15 rate columns; missing or invalid text becomes zero."""
-    trimmed = trim_numeric(df)
     out = []
-    for c in trimmed.columns:
+    for c in df.columns:
         if c in _INTEGER_SET:
-            out.append(F.coalesce(parse_integer_trimmed(F.col(c)), F.lit(0).cast("bigint")).alias(c))
+            out.append(F.coalesce(parse_integer(F.col(c)), F.lit(0).cast("bigint")).alias(c))
         elif c in RATE_COLUMNS:
-            out.append(F.coalesce(parse_double_trimmed(F.col(c)), F.lit(0.0)).alias(c))
+            out.append(F.coalesce(parse_double(F.col(c)), F.lit(0.0)).alias(c))
         else:
             out.append(F.col(c))
-    return trimmed.select(*out)
+    return df.select(*out)
 
 
 def invalid_numeric_cells(deduped: DataFrame) -> DataFrame:
     """Per numeric column: null cells, non-null cells that fail to parse, and the
     smallest such text as landed. One aggregation over all 38 columns, then an unpivot."""
-    trimmed = deduped.select(
-        *[F.col(c) for c in NUMERIC_COLUMNS], *[strip_white_space(F.col(c)).alias(f"{c}__t") for c in NUMERIC_COLUMNS]
-    )
     aggs = []
     for c in NUMERIC_COLUMNS:
-        bad = F.col(c).isNotNull() & parse_column_trimmed(F.col(f"{c}__t"), c in _INTEGER_SET).isNull()
+        bad = F.col(c).isNotNull() & parse_column(F.col(c), c in _INTEGER_SET).isNull()
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__missing"),
             F.count_if(bad).alias(f"{c}__invalid"),
             F.min(F.when(bad, F.col(c))).alias(f"{c}__example"),
         ]
-    wide = trimmed.agg(*aggs)
+    wide = deduped.agg(*aggs)
     rows = F.array(
         *[
             F.struct(
