@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from connscope.operators.distributions import attack_trend, correlation_matrix, histogram, trend_bins
@@ -102,3 +103,17 @@ def test_empty_selection(spark):
     assert row["top_attacked_service"] == "Not available"
     t = threat_summary(empty).first()
     assert t["top_severity"] is None and t["avg_risk_score"] is None
+
+
+def test_correlation_with_gaps_is_pairwise(spark):
+    import numpy as np
+
+    rows = [(1.0, 2.0, None), (2.0, 4.5, 1.0), (3.0, 5.5, 2.0), (4.0, 9.0, 2.0), (5.0, 9.5, 7.0)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(r["x"], r["y"]): r["r"] for r in correlation_matrix(df, ["a", "b", "c"]).collect()}
+    a = np.array([r[0] for r in rows]); b = np.array([r[1] for r in rows])
+    assert got[("a", "b")] == pytest.approx(np.corrcoef(a, b)[0, 1])
+    assert got[("a", "c")] == pytest.approx(np.corrcoef(a[1:], [1.0, 2.0, 2.0, 7.0])[0, 1])
+    full = spark.createDataFrame([r[:2] for r in rows], "a double, b double")
+    fast = {(r["x"], r["y"]): r["r"] for r in correlation_matrix(full, ["a", "b"]).collect()}
+    assert fast[("a", "b")] == pytest.approx(got[("a", "b")])
