@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connscope.operators.quantiles import approx_quantiles, exact_quantiles
+from connscope.operators.quantiles import approx_quantiles, exact_quantiles, quantiles_from_counts
 from connscope.schema import CAP_ALL, CAP_POLICIES, CAP_SKIP_ZERO_IQR, IQR_MULTIPLIER, NUMERIC_COLUMNS
 
 
@@ -43,6 +43,27 @@ def iqr_bounds(parsed: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, k: f
     return _fences(exact_quantiles(parsed, columns, (0.25, 0.75)), 0.25, 0.75, k)
 
 
+def bounds_from_counts(counts: DataFrame, k: float = IQR_MULTIPLIER) -> DataFrame:
+    """iqr_bounds from a (column, v, w) value-count table."""
+    return _fences(quantiles_from_counts(counts, (0.25, 0.75)), 0.25, 0.75, k)
+
+
+def outliers_from_counts(counts: DataFrame, fences: dict[str, Fence]) -> DataFrame:
+    """outlier_counts from a (column, v, w) value-count table: the values outside the
+    fences are summed per column, far fewer rows than the data itself."""
+    spark = counts.sparkSession
+    limits = spark.createDataFrame([(f.column, f.lo, f.hi) for f in fences.values()], "column string, lo double, hi double")
+    beyond = (
+        counts.join(F.broadcast(limits), "column")
+        .where((F.col("v") < F.col("lo")) | (F.col("v") > F.col("hi")))
+        .groupBy("column")
+        .agg(F.sum("w").alias("n"))
+    )
+    return limits.join(beyond, "column", "left").select(
+        "column", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("outliers")
+    )
+
+
 def collect_fences(bounds: DataFrame) -> dict[str, Fence]:
     """Bring the fitted fences (one row per column) to the driver, to be inlined as literals."""
     return {

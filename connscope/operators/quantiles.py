@@ -33,8 +33,9 @@ _VALUES_PER_RANGE_PARTITION = 2_000_000
 
 def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, v) for every non-null value of the given columns, as double."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("v")) for c in columns])
-    return df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    args = ", ".join(f"'{c}', CAST(`{c}` AS DOUBLE)" for c in columns)
+    pairs = df.selectExpr(f"stack({len(columns)}, {args}) AS (column, v)")
+    return pairs.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -73,7 +74,12 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
 
     A column with no values gets no rows.
     """
-    counts = value_counts(df, columns)
+    return quantiles_from_counts(value_counts(df, columns), probs)
+
+
+def quantiles_from_counts(counts: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Quantiles from a (column, v, w) value-count table, which may be reused for
+    other statistics such as outlier counts."""
     ranks = cumulative_counts(counts)
     totals = counts.groupBy("column").agg(F.sum("w").alias("n"))
     prob_rows = F.array(*[F.lit(float(p)) for p in probs])

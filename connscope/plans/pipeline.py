@@ -25,7 +25,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.operators.capping import Fence, cap_outliers, collect_fences, iqr_bounds, outlier_counts
+from connscope.operators.capping import (
+    Fence,
+    bounds_from_counts,
+    cap_outliers,
+    collect_fences,
+    iqr_bounds,
+    outlier_counts,
+    outliers_from_counts,
+)
 from connscope.operators.cleaning import (
     coerce_numeric,
     deduplicate,
@@ -35,7 +43,7 @@ from connscope.operators.cleaning import (
 )
 from connscope.operators.features import total_traffic, traffic_category, with_scores
 from connscope.operators.ordering import POS, PART, attach_index, tag_positions
-from connscope.operators.quantiles import exact_quantiles, quantile_lookup
+from connscope.operators.quantiles import exact_quantiles, quantile_lookup, value_counts
 from connscope.schema import (
     CAP_ALL,
     CLEANED_COLUMNS,
@@ -114,8 +122,11 @@ def build_cleaned(
     staged = spark.read.parquet(staged_path)
 
     totals = staged.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_missing"), F.lit(0)).alias("m")).first()
-    fences = collect_fences(iqr_bounds(staged))
-    outliers = {r["column"]: int(r["outliers"]) for r in outlier_counts(staged, fences).collect()}
+    counts_path = new_work_path(spark, "value-counts")
+    value_counts(staged, NUMERIC_COLUMNS).write.parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
+    fences = collect_fences(bounds_from_counts(counts))
+    outliers = {r["column"]: int(r["outliers"]) for r in outliers_from_counts(counts, fences).collect()}
 
     capped = cap_outliers(staged.drop("_missing"), fences, policy).withColumn("total_traffic", total_traffic())
     cuts = quantile_lookup(exact_quantiles(capped.select("total_traffic"), ["total_traffic"], TRAFFIC_CUT_PROBS))
