@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connscope.schema import LABELED_RANK, SOURCE_RANK, UNLABELED_RANK
@@ -16,7 +16,7 @@ def labeled_unlabeled_drift(cleaned: DataFrame, dimensions: Sequence[str] = DRIF
     """(dimension, value, labeled_share, unlabeled_share, share_gap); null is a value.
 
     One scan unpivots the dimensions, one aggregation counts each value per source;
-    the per-source totals come from a window over the small grouped result."""
+    the per-source totals (one row per dimension) are broadcast back."""
     pairs = F.array(
         *[F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("value")) for d in dimensions]
     )
@@ -25,8 +25,9 @@ def labeled_unlabeled_drift(cleaned: DataFrame, dimensions: Sequence[str] = DRIF
         F.count_if(F.col(SOURCE_RANK) == LABELED_RANK).alias("_l"),
         F.count_if(F.col(SOURCE_RANK) == UNLABELED_RANK).alias("_u"),
     )
-    per_dimension = Window.partitionBy("dimension")
-    labeled = F.coalesce(F.try_divide(F.col("_l").cast("double"), F.sum("_l").over(per_dimension)), F.lit(0.0))
-    unlabeled = F.coalesce(F.try_divide(F.col("_u").cast("double"), F.sum("_u").over(per_dimension)), F.lit(0.0))
-    shares = grouped.select("dimension", "value", labeled.alias("labeled_share"), unlabeled.alias("unlabeled_share"))
+    totals = grouped.groupBy("dimension").agg(F.sum("_l").alias("_tl"), F.sum("_u").alias("_tu"))
+    joined = grouped.join(F.broadcast(totals), "dimension")
+    labeled = F.coalesce(F.try_divide(F.col("_l").cast("double"), F.col("_tl")), F.lit(0.0))
+    unlabeled = F.coalesce(F.try_divide(F.col("_u").cast("double"), F.col("_tu")), F.lit(0.0))
+    shares = joined.select("dimension", "value", labeled.alias("labeled_share"), unlabeled.alias("unlabeled_share"))
     return shares.withColumn("share_gap", F.col("labeled_share") - F.col("unlabeled_share"))

@@ -57,7 +57,9 @@ from connscope.schema import (
 from connscope.session import default_partitions, new_work_path
 from connscope.sources.landing import read_connections
 
-ROWS_PER_PARTITION = 500_000
+# Range partitions of the staged table: about this many rows each. The broadcast table of
+# partition offsets has one small row per partition.
+ROWS_PER_PARTITION = 2_000_000
 
 
 @dataclass
