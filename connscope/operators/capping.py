@@ -77,8 +77,13 @@ def outlier_counts(parsed: DataFrame, fences: dict[str, Fence], columns: Sequenc
 
     One aggregation computes every column's count; zero counts are kept.
     """
+    from connscope.functions import sql_text as sql
+
     aggs = [
-        F.count_if((F.col(c) < F.lit(fences[c].lo)) | (F.col(c) > F.lit(fences[c].hi))).alias(c) for c in columns
+        F.expr(
+            f"count_if({sql.ident(c)} < {sql.double_literal(fences[c].lo)} OR {sql.ident(c)} > {sql.double_literal(fences[c].hi)})"
+        ).alias(c)
+        for c in columns
     ]
     wide = parsed.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("outliers")) for c in columns])
@@ -97,10 +102,22 @@ def cap_value(c: Column, fence: Fence, policy: str = CAP_ALL) -> Column:
 
 
 def cap_outliers(parsed: DataFrame, fences: dict[str, Fence], policy: str = CAP_ALL) -> DataFrame:
-    """Clamp each numeric column into its fences; drops no row, one projection."""
-    return parsed.select(
-        *[cap_value(F.col(c), fences[c], policy).alias(c) if c in fences else F.col(c) for c in parsed.columns]
-    )
+    """Clamp each numeric column into its fences; drops no row, one projection with the
+    fences inlined as literals."""
+    from connscope.functions import sql_text as sql
+
+    if policy not in CAP_POLICIES:
+        raise ValueError(f"unknown cap policy {policy!r}; expected one of {CAP_POLICIES}")
+    out = []
+    for c in parsed.columns:
+        q = sql.ident(c)
+        if c not in fences:
+            out.append(q)
+        elif policy == CAP_SKIP_ZERO_IQR and fences[c].zero_iqr:
+            out.append(f"CAST({q} AS DOUBLE) AS {q}")
+        else:
+            out.append(f"{sql.capped(q, fences[c].lo, fences[c].hi)} AS {q}")
+    return parsed.selectExpr(*out)
 
 
 def approx_iqr_bounds(

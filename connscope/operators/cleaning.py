@@ -8,8 +8,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connscope.functions.numeric import NUMBER_PATTERN, parse_column, parse_double, parse_integer
-from connscope.functions.text import missing_to_null, normalize_category, strip_white_space
+from connscope.functions import sql_text as sql
+from connscope.functions.numeric import NUMBER_PATTERN
+from connscope.functions.text import strip_white_space
 from connscope.schema import (
     CATEGORICAL_COLUMNS,
     INTEGER_COLUMNS,
@@ -48,7 +49,9 @@ def tag_and_combine(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
 
 def mark_missing(df: DataFrame) -> DataFrame:
     """Turn missing-value tokens in the 42 record columns into nulls."""
-    return df.select(*[missing_to_null(F.col(c)).alias(c) if c in RECORD_COLUMNS else F.col(c) for c in df.columns])
+    return df.selectExpr(
+        *[f"{sql.missing_to_null(sql.ident(c))} AS {sql.ident(c)}" if c in RECORD_COLUMNS else sql.ident(c) for c in df.columns]
+    )
 
 
 def deduplicate(combined: DataFrame) -> DataFrame:
@@ -83,13 +86,13 @@ def missing_cell_count(deduped: DataFrame) -> DataFrame:
 
 def row_missing_cells() -> Column:
     """Number of null cells among the 42 record columns of a row."""
-    return reduce(add, [F.col(c).isNull().cast("int") for c in RECORD_COLUMNS])
+    return F.expr(" + ".join(f"CAST({sql.ident(c)} IS NULL AS INT)" for c in RECORD_COLUMNS))
 
 
 def normalize_categoricals(df: DataFrame) -> DataFrame:
     """Trim Unicode white space and lowercase protocol_type, service, flag and class."""
-    return df.select(
-        *[normalize_category(F.col(c)).alias(c) if c in CATEGORICAL_COLUMNS else F.col(c) for c in df.columns]
+    return df.selectExpr(
+        *[f"{sql.normalized(sql.ident(c))} AS {sql.ident(c)}" if c in CATEGORICAL_COLUMNS else sql.ident(c) for c in df.columns]
     )
 
 
@@ -97,13 +100,14 @@ def coerce_numeric(df: DataFrame) -> DataFrame:
     """Parse the 23 integer and 15 rate columns; missing or invalid text becomes zero."""
     out = []
     for c in df.columns:
+        q = sql.ident(c)
         if c in _INTEGER_SET:
-            out.append(F.coalesce(parse_integer(F.col(c)), F.lit(0).cast("bigint")).alias(c))
+            out.append(f"coalesce({sql.parsed_integer(q)}, 0L) AS {q}")
         elif c in RATE_COLUMNS:
-            out.append(F.coalesce(parse_double(F.col(c)), F.lit(0.0)).alias(c))
+            out.append(f"coalesce({sql.parsed_double(q)}, 0.0D) AS {q}")
         else:
-            out.append(F.col(c))
-    return df.select(*out)
+            out.append(q)
+    return df.selectExpr(*out)
 
 
 def invalid_numeric_cells(deduped: DataFrame) -> DataFrame:
@@ -111,25 +115,21 @@ def invalid_numeric_cells(deduped: DataFrame) -> DataFrame:
     smallest such text as landed. One aggregation over all 38 columns, then an unpivot."""
     aggs = []
     for c in NUMERIC_COLUMNS:
-        bad = F.col(c).isNotNull() & parse_column(F.col(c), c in _INTEGER_SET).isNull()
+        q = sql.ident(c)
+        value = sql.parsed_integer(q) if c in _INTEGER_SET else sql.parsed_double(q)
+        bad = f"({q} IS NOT NULL AND ({value}) IS NULL)"
         aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__missing"),
-            F.count_if(bad).alias(f"{c}__invalid"),
-            F.min(F.when(bad, F.col(c))).alias(f"{c}__example"),
-        ]
-    wide = deduped.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"{c}__missing").cast("bigint").alias("missing"),
-                F.col(f"{c}__invalid").cast("bigint").alias("invalid"),
-                F.col(f"{c}__example").alias("example"),
-            )
-            for c in NUMERIC_COLUMNS
+            f"count_if({q} IS NULL) AS `{c}__missing`",
+            f"count_if({bad}) AS `{c}__invalid`",
+            f"min(CASE WHEN {bad} THEN {q} END) AS `{c}__example`",
         ]
+    wide = deduped.agg(*[F.expr(a) for a in aggs])
+    rows = ", ".join(
+        f"named_struct('column', '{c}', 'missing', CAST(`{c}__missing` AS BIGINT), "
+        f"'invalid', CAST(`{c}__invalid` AS BIGINT), 'example', `{c}__example`)"
+        for c in NUMERIC_COLUMNS
     )
-    return wide.select(F.inline(rows))
+    return wide.selectExpr(f"inline(array({rows}))")
 
 
 __all__ = [

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _MIN_RANGE_PARTITIONS = 1
-_VALUES_PER_RANGE_PARTITION = 2_000_000
 
 
 def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -44,9 +43,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _range_partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(_MIN_RANGE_PARTITIONS, base)
+    return max(_MIN_RANGE_PARTITIONS, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:

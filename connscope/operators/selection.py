@@ -41,6 +41,11 @@ def apply_selection(cleaned: DataFrame, selection: Selection | None = None) -> D
     return cleaned if predicate is None else cleaned.where(predicate)
 
 
+def selection_is_empty(df: DataFrame) -> DataFrame:
+    """One row: whether the selection matches no row (reads at most one row)."""
+    return df.limit(1).agg((F.count(F.lit(1)) == 0).alias("is_empty"))
+
+
 def anomalies(df: DataFrame) -> DataFrame:
     return df.where(F.col("class") == ANOMALY)
 

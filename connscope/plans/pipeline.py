@@ -55,6 +55,7 @@ from connscope.schema import (
     TRAFFIC_CUT_PROBS,
 )
 from connscope.session import default_partitions, new_work_path
+from connscope.sources.cleaned import CLEANED, QUALITY_LOG, QUALITY_LOG_SCHEMA, write_cleaned
 from connscope.sources.landing import read_connections
 
 # Range partitions of the staged table: about this many rows each. The broadcast table of
@@ -89,10 +90,6 @@ class CleanedRun:
         return spark.createDataFrame([row], QUALITY_LOG_SCHEMA)
 
 
-QUALITY_LOG_SCHEMA = (
-    "duplicates_removed bigint, missing_values_found bigint, total_records_before bigint, "
-    "total_records_after bigint, outlier_counts_by_column map<string,bigint>"
-)
 
 
 def _partitions_for(spark: SparkSession, rows: int) -> int:
@@ -116,7 +113,7 @@ def build_cleaned(
     num_partitions: int | None = None,
 ) -> CleanedRun:
     """Run the whole preparation and return T, read back from the shared work folder."""
-    rows_before = labeled.count() + unlabeled.count()
+    rows_before = labeled.select(F.lit(1).alias("one")).unionByName(unlabeled.select(F.lit(1).alias("one"))).count()
     parts = num_partitions or _partitions_for(spark, rows_before)
 
     staged_path = new_work_path(spark, "staged")
@@ -302,19 +299,15 @@ def prepare_connections(
     return publish_run(spark, run, output_root)
 
 
-def publish_run(spark: SparkSession, run: CleanedRun, output_root: str) -> DataFrame:
-    from connscope.sources.published import commit, new_run_id, write_table
-
+def publish_run(spark: SparkSession, run: CleanedRun, output_root: str, fmt: str = "parquet") -> DataFrame:
+    """Write T and its quality log as one committed run below ``output_root``."""
     log = run.quality_log(spark)
-    run_id = new_run_id()
-    write_table(run.table, output_root, run_id, CLEANED_NAME)
-    write_table(log.coalesce(1), output_root, run_id, QUALITY_LOG_NAME, fmt="json")
-    commit(spark, output_root, run_id, note=run.policy)
+    write_cleaned(run.table, output_root, log, fmt=fmt)
     return log
 
 
-CLEANED_NAME = "cleaned"
-QUALITY_LOG_NAME = "quality_log"
+CLEANED_NAME = CLEANED
+QUALITY_LOG_NAME = QUALITY_LOG
 
 
 def prepare_connections_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -352,10 +345,7 @@ def load_cleaned_table_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_cleaned_table(spark, root)
 
 
-LOG_SCHEMA = (
-    "duplicates_removed bigint, missing_values_found bigint, total_records_before bigint, "
-    "total_records_after bigint, outlier_counts_by_column map<string,bigint>"
-)
+LOG_SCHEMA = QUALITY_LOG_SCHEMA
 
 
 def read_quality_log(spark: SparkSession, root: str, selection_rows: DataFrame | None = None) -> DataFrame:

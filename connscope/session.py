@@ -29,4 +29,5 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 
 
 def default_partitions(spark: SparkSession) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    """Partitions for explicitly partitioned steps: the cluster's parallelism (cores)."""
+    return max(1, spark.sparkContext.defaultParallelism)

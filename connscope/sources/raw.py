@@ -37,7 +37,9 @@ def read_raw(spark: SparkSession, path: str, labeled: bool, fmt: str = "parquet"
     columns come in another order still binds correctly.
     """
     if fmt == "csv":
-        df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        from connscope.sources.cleaned import CSV_OPTIONS
+
+        df = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
         df = df.withColumn(REC_ID, F.col(REC_ID).cast("bigint"))
         if BATCH_ID in df.columns:
             df = df.withColumn(BATCH_ID, F.col(BATCH_ID).cast("bigint"))

@@ -48,3 +48,26 @@ def test_rounding_modes(spark):
     ties = spark.createDataFrame([(1, 8)], "a long, b long")
     assert ties.select(ratio_half_even(F.col("a"), F.col("b"), 2)).first()[0] == 0.12
     assert ties.select(ratio_half_up(F.col("a"), F.col("b"), 2)).first()[0] == 0.13
+
+
+def _sql_column(spark, values, builder):
+    from connscope.functions import sql_text as sql
+
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    return [r[0] for r in df.selectExpr(builder("t")).collect()]
+
+
+def test_sql_text_rules_match_column_rules(spark):
+    from connscope.functions import sql_text as sql
+
+    values = ["3.7", "-3.7", "x", None, "1e3", "5e-1", ".5", "+7", "1.", "12345678901234567890",
+              "9223372036854775807", "inf", "NaN", "1,024", "12abc", "?", "-", "1d", "0x1A", "1e400", "",
+              "-.5", " 3 ", "\t0\n", " 0.25", "1.5", "-0.1", "0,25", "1e-3", "2.5E2", "\u00a07\u3000"]
+    ints = _column(spark, values, lambda c: parse_integer_trimmed(strip_white_space(c)))
+    doubles = _column(spark, values, lambda c: parse_double_trimmed(strip_white_space(c)))
+    assert _sql_column(spark, values, sql.parsed_integer) == ints
+    assert _sql_column(spark, values, sql.parsed_double) == doubles
+    cats = ["  TCP ", "Http\t", None, "\u00a0x\u2003", "ICMP"]
+    assert _sql_column(spark, cats, sql.normalized) == _column(spark, cats, normalize_category)
+    tokens = ["NA", "", "null", "0", " NA"]
+    assert _sql_column(spark, tokens, sql.missing_to_null) == _column(spark, tokens, missing_to_null)
