@@ -36,14 +36,15 @@ def tag_and_combine(labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
     check_columns(labeled, True, "labeled input")
     check_columns(unlabeled, False, "unlabeled input")
 
-    def project(df: DataFrame, rank: int, cls: Column) -> DataFrame:
-        cols = [F.col(REC_ID).cast("bigint").alias(REC_ID), F.lit(rank).cast("int").alias(SOURCE_RANK)]
+    def project(df: DataFrame, rank: int, cls: str) -> DataFrame:
+        cols = [f"CAST({sql.ident(REC_ID)} AS BIGINT) AS {REC_ID}", f"CAST({rank} AS INT) AS {SOURCE_RANK}"]
         for c in RECORD_COLUMNS:
-            cols.append((cls if c == "class" else F.col(c)).cast("string").alias(c))
-        return df.select(*cols)
+            value = cls if c == "class" else sql.ident(c)
+            cols.append(f"CAST({value} AS STRING) AS {sql.ident(c)}")
+        return df.selectExpr(*cols)
 
-    return project(labeled, LABELED_RANK, F.col("class")).unionByName(
-        project(unlabeled, UNLABELED_RANK, F.lit(UNLABELED_CLASS))
+    return project(labeled, LABELED_RANK, sql.ident("class")).unionByName(
+        project(unlabeled, UNLABELED_RANK, f"'{UNLABELED_CLASS}'")
     )
 
 
