@@ -18,6 +18,7 @@ RELATIONS = (
     ("deduplicated_records", "deduplicated_records"),
     ("parsed_records", "parsed_records"),
     ("cleaned_data", "cleaned_table"),
+    ("cleaned_data_skip_zero_iqr", "cleaned_table_skip_zero_iqr"),
     ("missing_counts", "missing_cell_count"),
     ("outlier_totals", "outlier_counts"),
 )
@@ -25,6 +26,7 @@ _DEPENDS = {
     "deduplicated_records": (),
     "parsed_records": ("deduplicated_records",),
     "cleaned_data": ("parsed_records",),
+    "cleaned_data_skip_zero_iqr": ("parsed_records",),
     "missing_counts": ("deduplicated_records",),
     "outlier_totals": ("parsed_records",),
 }

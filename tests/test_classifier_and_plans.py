@@ -46,3 +46,29 @@ def test_no_python_in_pipeline_plans(spark, data_dir):
     cleaned = cleaned_table(spark, f"{data_dir}/sf0.001")
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_approx_box_summary_within_rank_error(spark, data_dir):
+    import numpy as np
+
+    from connscope.operators.distributions import approx_box_summary
+
+    cleaned = cleaned_table(spark, f"{data_dir}/sf0.01")
+    values = {c: np.array([r[0] for r in cleaned.select(c).collect()]) for c in ("src_bytes", "dst_bytes", "duration")}
+    for row in approx_box_summary(cleaned).collect():
+        v = values[row["column"]]
+        assert row["min"] == v.min() and row["max"] == v.max()
+        assert row["min"] <= row["q1"] <= row["median"] <= row["q3"] <= row["max"]
+        for p, got in ((0.25, row["q1"]), (0.5, row["median"]), (0.75, row["q3"])):
+            assert np.quantile(v, p - 0.01) <= got <= np.quantile(v, p + 0.01)
+
+
+def test_dashboard_refresh_covers_every_page(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    out = dashboard.dashboard_refresh(spark, folder, {"protocol_type": "tcp"})
+    widgets = {(r["page"], r["widget"]) for r in out.select("page", "widget").distinct().collect()}
+    assert {p for p, _ in widgets} == {"overview", "threats", "traffic", "quality"}
+    assert ("threats", "threat_summary") in widgets and ("quality", "correlation_matrix") in widgets
+    empty = dashboard.dashboard_refresh(spark, folder, {"protocol_type": "no-such-protocol"})
+    cards = {r["widget"]: r["row"] for r in empty.collect()}
+    assert '"total_records":0' in cards["executive_summary"]
