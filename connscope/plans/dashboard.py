@@ -149,25 +149,30 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
     union runs them as one job.
     """
     s = selected(spark, folder, selection)
+    profile = distributions.selection_profile(s)
+
+    def span(name: str) -> tuple:
+        return (profile[f"min_{name}"], profile[f"max_{name}"])
+
     log_root = published_root(spark, folder)
     log_row = read_quality_log(spark, log_root, s)
     full_log = read_quality_log_full(spark, log_root)
     duplicates = _logged_duplicates(spark, folder)
     widgets = [
         ("overview", "executive_summary", kpis.executive_summary(s)),
-        ("overview", "attack_trend", distributions.attack_trend(s)),
+        ("overview", "attack_trend", distributions.attack_trend(s, profile)),
         ("overview", "threat_distribution", aggregates.threat_distribution(s)),
         ("overview", "protocol_by_class", aggregates.protocol_by_class(s)),
         ("overview", "top_attack_services", aggregates.top_attack_services(s, 8)),
         ("overview", "protocol_service_matrix", aggregates.protocol_service_matrix(s)),
-        ("overview", "bytes_histograms", distributions.bytes_histograms(s)),
+        ("overview", "bytes_histograms", distributions.bytes_histograms(s, ranges={c: span(c) for c in ("src_bytes", "dst_bytes")})),
         ("overview", "connection_category_counts", aggregates.connection_category_counts(s)),
         ("overview", "top_services", aggregates.top_services(s)),
         ("threats", "threat_summary", kpis.threat_summary(s)),
         ("threats", "attacks_by_flag_protocol", aggregates.attacks_by_flag_protocol(s)),
         ("threats", "severity_distribution", aggregates.severity_distribution(s)),
         ("threats", "threat_by_protocol", aggregates.threat_by_protocol(s)),
-        ("threats", "risk_histogram", distributions.risk_histogram(s)),
+        ("threats", "risk_histogram", distributions.risk_histogram(s, value_range=span("risk_score"))),
         ("threats", "top_attack_services", aggregates.top_attack_services(s, 10)),
         ("threats", "protocol_flag_matrix", aggregates.protocol_flag_matrix(s)),
         ("threats", "error_rate_sample", distributions.error_rate_sample(s)),
@@ -176,16 +181,16 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
         ("traffic", "top_services_by_traffic", aggregates.top_services_by_traffic(s)),
         ("traffic", "traffic_category_counts", aggregates.traffic_category_counts(s)),
         ("traffic", "bytes_sample", distributions.bytes_sample(s)),
-        ("traffic", "duration_histogram", distributions.duration_histogram(s)),
+        ("traffic", "duration_histogram", distributions.duration_histogram(s, value_range=span("pos_duration"))),
         ("traffic", "traffic_by_connection_category", aggregates.traffic_by_connection_category(s)),
-        ("traffic", "same_service_rate_histogram", distributions.same_service_rate_histogram(s)),
+        ("traffic", "same_service_rate_histogram", distributions.same_service_rate_histogram(s, value_range=span("same_srv_rate"))),
         ("traffic", "connection_count_sample", distributions.connection_count_sample(s)),
         ("quality", "quality_summary", kpis.quality_summary(s, duplicates)),
         ("quality", "missing_by_column", quality.missing_by_column(s)),
         ("quality", "cleaning_summary", quality.cleaning_summary(log_row)),
         ("quality", "class_counts", aggregates.class_counts(s)),
         ("quality", "box_summary", distributions.box_summary(s)),
-        ("quality", "correlation_matrix", distributions.correlation_matrix(s)),
+        ("quality", "correlation_matrix", distributions.correlation_matrix(s, profile=profile)),
     ]
     if full_log is not None:
         widgets.append(("quality", "top_outlier_columns", quality.top_outlier_columns(full_log)))
