@@ -41,3 +41,40 @@ def batch_intake_audit(manifests: DataFrame, labeled: DataFrame, unlabeled: Data
         # Long division truncates toward zero, also for files received before they closed.
         (late / F.lit(60_000_000)).cast("bigint").alias("late_minutes"),
     )
+
+
+def attack_share_by_batch(cleaned: DataFrame, manifests: DataFrame, labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
+    """Anomaly share of the cleaned records per landed file, with the file's capture
+    window in microseconds since the epoch (UTC): the records carry no timestamp, so
+    the file is their only time axis.
+
+    Only narrow key columns are joined: (rec_id, batch_id) of the raw lines against
+    (rec_id, class) of the cleaned table; the per-file result is then joined with the
+    deduplicated manifests.
+    """
+    from connscope.functions.rounding import ratio_half_even
+    from connscope.schema import ANOMALY, REC_ID
+
+    keys = labeled.select(REC_ID, BATCH_ID).unionByName(unlabeled.select(REC_ID, BATCH_ID))
+    per_batch = (
+        cleaned.select(REC_ID, "class")
+        .join(keys, REC_ID)
+        .groupBy(BATCH_ID)
+        .agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("class") == ANOMALY).alias("attacks"))
+    )
+    files = manifests.groupBy(BATCH_ID).agg(
+        F.max("source").alias("source"),
+        F.max("sensor").alias("sensor"),
+        F.max("opened_at").alias("opened_at"),
+        F.max("closed_at").alias("closed_at"),
+    )
+    return per_batch.join(files, BATCH_ID, "left").select(
+        F.col(BATCH_ID).cast("bigint").alias(BATCH_ID),
+        "source",
+        "sensor",
+        F.unix_micros("opened_at").alias("opened_at_us"),
+        F.unix_micros("closed_at").alias("closed_at_us"),
+        F.col("records").cast("bigint").alias("records"),
+        F.col("attacks").cast("bigint").alias("attacks"),
+        ratio_half_even(F.col("attacks") * 100, F.col("records"), 2).alias("attack_pct"),
+    )
