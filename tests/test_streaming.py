@@ -47,3 +47,20 @@ def test_attack_counts_match_batch_count(spark, data_dir, scratch):
     assert got == expected
     again = {r["service"]: r["attack_lines"] for r in stream_attack_counts(spark, path, f"{scratch}/out", f"{scratch}/ck").collect()}
     assert again == expected
+
+
+def test_stream_scores_equal_the_batch_table(spark, data_dir):
+    from connscope.plans import streams
+    from connscope.plans.pipeline import cleaned_table
+
+    folder = f"{data_dir}/odd"
+    scores = streams.stream_score_connections(spark, folder)
+    lab = spark.read.parquet(f"{folder}/labeled_connections.parquet")
+    unl = spark.read.parquet(f"{folder}/unlabeled_connections.parquet")
+    assert scores.count() == lab.count() + unl.count()
+    table = cleaned_table(spark, folder)
+    cols = scores.columns[1:]
+    joined = table.select("rec_id", *[F.col(c).alias(f"t_{c}") for c in cols]).join(scores, "rec_id")
+    assert joined.count() == table.count()
+    differing = joined.where(" OR ".join(f"NOT (t_{c} <=> {c})" for c in cols))
+    assert differing.count() == 0
