@@ -30,7 +30,6 @@ from connscope.operators.capping import (
     bounds_from_counts,
     cap_outliers,
     collect_fences,
-    iqr_bounds,
     outlier_counts,
     outliers_from_counts,
 )
