@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,10 +13,14 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Intermediate tables are written below it, so they survive the loss of an
-    executor and cut long lineages. It must be set by whoever builds the session.
+    executor and cut long lineages. Whoever builds a session on a cluster must set it;
+    a session that runs on this machine alone gets a new temporary folder.
     """
     sc = spark.sparkContext
     base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        base = tempfile.mkdtemp(prefix="run-")
+        sc.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach "
