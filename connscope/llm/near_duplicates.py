@@ -199,7 +199,10 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = staged(classes.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
     banded = classes.select("set_key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    edges = banded.join(hubs, "band").where("set_key <> hub").select(F.col("set_key").alias("a"), F.col("hub").alias("b"))
+    # members of a group share most hubs: linking these to each member's smallest keeps the edges few
+    met = banded.join(hubs, "band").groupBy("set_key").agg(F.array_sort(F.collect_set("hub")).alias("hubs"))
+    ends = F.array_union("hubs", F.array("set_key"))
+    edges = met.select(F.explode(ends).alias("a"), F.element_at("hubs", 1).alias("b")).where("a <> b").distinct()
     families = connected_components(edges)
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
     members = families.join(sizes, "root").join(classes.select("set_key", "doc_id"), F.col("node") == F.col("set_key"))
