@@ -3,7 +3,8 @@
 Documents are ordered by id, encoded, each closed with an end id, and their ids packed
 back to back into rows of ``length`` ids. A file has three columns:
 
-* ``tokens``: fixed-size list of uint32, zero-padded in the last row only;
+* ``tokens``: fixed-size list, zero-padded in the last row only, of uint16 if the
+  vocabulary has no more ids than that, else of uint32;
 * ``mask``: fixed-size list of uint8, 1 where ``tokens`` holds an id;
 * ``documents``: the documents that begin in the row, with their number of ids.
 
@@ -89,9 +90,9 @@ class WordEncoder:
         return np.insert(pool[where], last, np.uint32(END_ID)), np.diff(last, prepend=0) + 1
 
 
-def _schema(length: int) -> pa.Schema:
+def _schema(length: int, id_type: pa.DataType) -> pa.Schema:
     return pa.schema(
-        [("tokens", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(DOCUMENT))],
+        [("tokens", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(DOCUMENT))],
         metadata={"sequence_length": str(length)},
     )
 
@@ -99,8 +100,9 @@ def _schema(length: int) -> pa.Schema:
 class SequenceWriter:
     """Packs documents into rows of equal length and writes them batch by batch."""
 
-    def __init__(self, sink: pa.NativeFile, length: int = LENGTH):
-        self.length, self.schema = length, _schema(length)
+    def __init__(self, sink: pa.NativeFile, length: int = LENGTH, n_ids: int = 1 << 32):
+        self.dtype = np.uint16 if n_ids <= 1 << 16 else np.uint32
+        self.length, self.schema = length, _schema(length, pa.from_numpy_dtype(self.dtype))
         self.file = pa.ipc.new_file(sink, self.schema)
         self.held: list[np.ndarray] = []
         self.begun: list[tuple[int, int | None, int]] = []
@@ -121,7 +123,7 @@ class SequenceWriter:
         for first in range(0, rows, ROWS_PER_BATCH):
             n = min(ROWS_PER_BATCH, rows - first)
             part = ids[first * size : (first + n) * size]
-            tokens = np.zeros(n * size, np.uint32)
+            tokens = np.zeros(n * size, self.dtype)
             tokens[: len(part)] = part
             mask = (np.arange(n * size) < len(part)).astype(np.uint8)
             ended = next((i for i, d in enumerate(self.begun) if d[0] >= (first + n) * size), len(self.begun))
@@ -163,7 +165,7 @@ class SequenceFile:
     def documents(self) -> Iterator[tuple[int | None, np.ndarray]]:
         """Every document's id and token ids, in file order; one document at a time in memory."""
         waiting: deque[tuple[int | None, int]] = deque()
-        rest = np.empty(0, np.uint32)
+        rest = np.empty(0, np.uint16)
         for i in range(self.reader.num_record_batches):
             batch = self.reader.get_batch(i)
             held = batch.column(0).values.to_numpy()[: int(batch.column(1).values.to_numpy().sum())]
@@ -196,7 +198,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
                     store, name = pafs.FileSystem.from_uri(path)
                     store.create_dir(os.path.dirname(name), recursive=True)
                     sink = store.open_output_stream(name)
-                    writer = SequenceWriter(sink, length)
+                    writer = SequenceWriter(sink, length, encoder.tokenizer.get_vocab_size())
                 writer.add(part.column("doc_id").to_pylist(), *encoder.encode(part.column("text")))
         if writer is not None:
             writer.close()
