@@ -47,6 +47,12 @@ def normalized(c: str) -> str:
     return f"lower({trimmed(c)})"
 
 
+def starts_and_ends_printable(c: str) -> str:
+    """Spark's casts also drop control characters around a number; this keeps such text
+    from the direct cast, and so leaves it to the pattern, which refuses it."""
+    return f"ascii({c}) BETWEEN 33 AND 126 AND ascii(right({c}, 1)) BETWEEN 33 AND 126"
+
+
 def parsed_double(c: str) -> str:
     """Finite double value of numeric text, else null. Text that casts to a decimal
     parses directly; anything else is trimmed and checked against the pattern."""
@@ -55,7 +61,7 @@ def parsed_double(c: str) -> str:
         f"CASE WHEN {t} RLIKE '{NUMBER_REGEX}' AND abs(try_cast({t} AS DOUBLE)) <= {MAX_DOUBLE} "
         f"THEN try_cast({t} AS DOUBLE) END"
     )
-    return f"coalesce(CASE WHEN try_cast({c} AS DECIMAL(38,18)) IS NOT NULL THEN try_cast({c} AS DOUBLE) END, {slow})"
+    return f"coalesce(CASE WHEN {starts_and_ends_printable(c)} AND try_cast({c} AS DECIMAL(38,18)) IS NOT NULL THEN try_cast({c} AS DOUBLE) END, {slow})"
 
 
 def parsed_integer(c: str) -> str:
@@ -69,11 +75,11 @@ def parsed_integer(c: str) -> str:
         f"CASE WHEN {t} RLIKE '[eE]' THEN try_cast(try_cast({t} AS DECIMAL(38,18)) AS BIGINT) "
         f"WHEN {whole} IN ('', '+', '-') THEN 0L ELSE try_cast({whole} AS BIGINT) END END"
     )
-    return f"coalesce(try_cast({c} AS BIGINT), {slow})"
+    return f"coalesce(CASE WHEN {starts_and_ends_printable(c)} THEN try_cast({c} AS BIGINT) END, {slow})"
 
 
-def double_literal(x: float) -> str:
-    return f"CAST({string_literal(repr(float(x)))} AS DOUBLE)"
+def double_literal(x: float | None) -> str:
+    return "CAST(NULL AS DOUBLE)" if x is None else f"CAST({string_literal(repr(float(x)))} AS DOUBLE)"
 
 
 def capped(c: str, lo: float, hi: float) -> str:

@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from connscope.operators.selection import anomalies
 
-# A pivot turns each distinct value into a column; refuse vocabularies beyond this.
-MAX_MATRIX_VALUES = 10_000
-
-
 def _non_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     for k in keys:
         df = df.where(F.col(k).isNotNull())
@@ -106,35 +102,21 @@ def traffic_by_connection_category(s: DataFrame) -> DataFrame:
     )
 
 
-def _matrix(rows: DataFrame, row_key: str, col_key: str, col_values: list[str]) -> DataFrame:
-    """Zero-filled long form of a count matrix: one row per non-null ``row_key`` of
-    ``rows`` and per value of ``col_values``, via a pivot on that bounded value list."""
-    if len(col_values) > MAX_MATRIX_VALUES:
-        raise ValueError(f"{col_key} has {len(col_values)} distinct values; a matrix allows {MAX_MATRIX_VALUES}")
-    rows = _non_null(rows, [row_key])
-    if not col_values:
-        return rows.select(row_key, F.col(col_key).alias(col_key), F.lit(0).cast("bigint").alias("count")).limit(0)
-    wide = rows.groupBy(row_key).pivot(col_key, col_values).count()
-    names = wide.columns[1:]
-    cells = F.array(
-        *[
-            F.struct(F.lit(v).alias(col_key), F.coalesce(wide[name], F.lit(0)).cast("bigint").alias("count"))
-            for v, name in zip(col_values, names)
-        ]
-    )
-    return wide.select(row_key, F.inline(cells))
+def _matrix(rows: DataFrame, row_key: str, col_key: str) -> DataFrame:
+    """Zero-filled count matrix in long form: a row for each pair of non-null values of
+    the two keys. The grid is the result's own size, so pairing the distinct values of
+    both keys makes no more rows than are returned."""
+    counted = count_by(rows, [row_key, col_key]).withColumnRenamed("count", "_n")
+    grid = _non_null(rows, [row_key]).select(row_key).distinct().crossJoin(_non_null(rows, [col_key]).select(col_key).distinct())
+    return grid.join(counted, [row_key, col_key], "left").select(row_key, col_key, F.coalesce("_n", F.lit(0)).cast("bigint").alias("count"))
 
 
 def protocol_service_matrix(s: DataFrame, k: int = 10) -> DataFrame:
-    """Protocol x service counts over the k most frequent services, gaps filled with 0.
-
-    Only the k service names reach the driver; the counting stays distributed."""
+    """Protocol x service counts over the k most frequent services, gaps filled with 0."""
     top = [r["service"] for r in top_services(s, k).collect()]
-    return _matrix(s.where(F.col("service").isin(top)), "protocol_type", "service", sorted(top))
+    return _matrix(s.where(F.col("service").isin(top)), "protocol_type", "service")
 
 
 def protocol_flag_matrix(s: DataFrame) -> DataFrame:
     """Protocol x flag counts of the anomalies over every protocol and flag seen among them."""
-    a = anomalies(s)
-    flags = [r["flag"] for r in a.where(F.col("flag").isNotNull()).select("flag").distinct().orderBy("flag").limit(MAX_MATRIX_VALUES + 1).collect()]
-    return _matrix(a, "protocol_type", "flag", flags)
+    return _matrix(anomalies(s), "protocol_type", "flag")

@@ -14,13 +14,13 @@ from connscope.schema import CAP_ALL, CAP_POLICIES, CAP_SKIP_ZERO_IQR, IQR_MULTI
 
 @dataclass(frozen=True)
 class Fence:
-    """Fitted cap bounds of one column."""
+    """Fitted cap bounds of one column; all None if it has no values."""
 
     column: str
-    q1: float
-    q3: float
-    lo: float
-    hi: float
+    q1: float | None
+    q3: float | None
+    lo: float | None
+    hi: float | None
 
     @property
     def zero_iqr(self) -> bool:
@@ -64,12 +64,11 @@ def outliers_from_counts(counts: DataFrame, fences: dict[str, Fence]) -> DataFra
     )
 
 
-def collect_fences(bounds: DataFrame) -> dict[str, Fence]:
-    """Bring the fitted fences (one row per column) to the driver, to be inlined as literals."""
-    return {
-        r["column"]: Fence(r["column"], float(r["q1"]), float(r["q3"]), float(r["lo"]), float(r["hi"]))
-        for r in bounds.collect()
-    }
+def collect_fences(bounds: DataFrame, columns: Sequence[str] = ()) -> dict[str, Fence]:
+    """Bring the fitted fences to the driver, to be inlined as literals. Each of the
+    columns named gets one, with empty bounds where no value was found."""
+    found = {r["column"]: Fence(r["column"], r["q1"], r["q3"], r["lo"], r["hi"]) for r in bounds.collect()}
+    return found | {c: Fence(c, None, None, None, None) for c in columns if c not in found}
 
 
 def outlier_counts(parsed: DataFrame, fences: dict[str, Fence], columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
@@ -133,7 +132,7 @@ def approx_iqr_bounds(
     fences are then counted exactly in a second pass.
     """
     bounds = _fences(approx_quantiles(parsed, columns, (0.25, 0.75), rank_error / 2), 0.25, 0.75, k)
-    fences = collect_fences(bounds)
+    fences = collect_fences(bounds, columns)
     counts = outlier_counts(parsed, fences, columns)
     return fences_frame(parsed.sparkSession, fences).join(counts, "column")
 

@@ -78,3 +78,32 @@ def attack_share_by_batch(cleaned: DataFrame, manifests: DataFrame, labeled: Dat
         F.col("attacks").cast("bigint").alias("attacks"),
         ratio_half_even(F.col("attacks") * 100, F.col("records"), 2).alias("attack_pct"),
     )
+
+
+def attack_share_by_sensor_day(cleaned: DataFrame, manifests: DataFrame, labeled: DataFrame, unlabeled: DataFrame) -> DataFrame:
+    """Anomaly share of the cleaned records per sensor and UTC day of capture.
+
+    Records are counted per landed file first, so the manifests meet one row per file.
+    Records whose file has no manifest share a row without sensor and day.
+    """
+    from connscope.schema import ANOMALY, LABELED_RANK, REC_ID, SOURCE_RANK, UNLABELED_RANK
+
+    keys = labeled.select(REC_ID, BATCH_ID, F.lit(LABELED_RANK).alias(SOURCE_RANK)).unionByName(
+        unlabeled.select(REC_ID, BATCH_ID, F.lit(UNLABELED_RANK).alias(SOURCE_RANK))
+    )
+    per_file = (
+        cleaned.select(REC_ID, SOURCE_RANK, "class")
+        .join(keys, [REC_ID, SOURCE_RANK])
+        .groupBy(BATCH_ID)
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.col(SOURCE_RANK) == LABELED_RANK).alias("labeled_records"),
+            F.count_if(F.col("class") == ANOMALY).alias("attacks"),
+        )
+    )
+    day = F.date_from_unix_date(F.floor(F.unix_micros("opened_at") / F.lit(86_400_000_000)).cast("int"))
+    files = manifests.groupBy(BATCH_ID).agg(F.max("sensor").alias("sensor"), F.max(day).alias("capture_day"))
+    totals = per_file.join(files, BATCH_ID, "left").groupBy("sensor", "capture_day")
+    sums = totals.agg(*[F.sum(c).alias(c) for c in ("records", "labeled_records", "attacks")])
+    share = lambda of: F.try_divide(F.col("attacks").cast("double"), F.col(of))
+    return sums.select("*", share("records").alias("attack_share"), share("labeled_records").alias("labeled_attack_share"))

@@ -151,7 +151,7 @@ def null_cells() -> Column:
 
 def completeness_pct(missing: Column, rows: Column) -> Column:
     cells = rows * len(QUALITY_COLUMNS)
-    return F.bround(F.lit(100.0) * (F.lit(1.0) - F.try_divide(missing.cast("double"), cells.cast("double"))), 1)
+    return ratio_half_even((cells - missing) * 100, cells, 1)
 
 
 def quality_summary(selection: DataFrame, duplicates_removed: int | None) -> DataFrame:

@@ -27,8 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_MIN_RANGE_PARTITIONS = 1
-
+from connscope.session import new_work_path
 
 def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column, v) for every non-null value of the given columns, as double."""
@@ -42,15 +41,15 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot_values(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _range_partitions(df: DataFrame) -> int:
-    return max(_MIN_RANGE_PARTITIONS, df.sparkSession.sparkContext.defaultParallelism)
-
-
 def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Add rank bounds to (column, v, w): ``below`` values are smaller than v and
     ``through`` values are at most v, within each column."""
-    parts = num_partitions or _range_partitions(counts)
-    ranged = counts.repartitionByRange(parts, "column", "v").withColumn("_part", F.spark_partition_id())
+    spark, path = counts.sparkSession, new_work_path(counts.sparkSession, "value-ranges")
+    keys = ["column", "v"]
+    ranged = counts.repartitionByRange(num_partitions, *keys) if num_partitions else counts.repartitionByRange(*keys)
+    # The ranges come from a sample, which a second evaluation may draw anew; stored, they hold for both uses below.
+    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    ranged = spark.read.schema("column string, v double, w bigint, _part int").parquet(path)
     local_window = (
         Window.partitionBy("_part", "column").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -137,7 +137,7 @@ connection_count_sample = _grouped(distributions.connection_count_sample)
 
 def _as_widget(page: str, widget: str, df: DataFrame) -> DataFrame:
     return df.select(
-        F.lit(page).alias("page"), F.lit(widget).alias("widget"), F.to_json(F.struct(*df.columns)).alias("row")
+        F.lit(page).alias("page"), F.lit(widget).alias("widget"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
     )
 
 

@@ -19,7 +19,6 @@ Only fitted statistics reach the driver: 38 fences, 2 cut points, a few counters
 from __future__ import annotations
 
 import math
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -123,7 +122,7 @@ def build_cleaned(
     counts_path = new_work_path(spark, "value-counts")
     value_counts(staged, NUMERIC_COLUMNS).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    fences = collect_fences(bounds_from_counts(counts))
+    fences = collect_fences(bounds_from_counts(counts), NUMERIC_COLUMNS)
     outliers = {r["column"]: int(r["outliers"]) for r in outliers_from_counts(counts, fences).collect()}
 
     capped = cap_outliers(staged.drop("_missing"), fences, policy).withColumn("total_traffic", total_traffic())
@@ -154,21 +153,20 @@ def build_cleaned(
 _RUNS: dict[tuple, CleanedRun] = {}
 
 
-def _input_signature(folder: str) -> tuple:
+def _input_signature(spark: SparkSession, folder: str) -> tuple:
+    """Number, size and age of the landed files, as Spark lists them on any file system."""
     sig = []
     for name in ("labeled_connections", "unlabeled_connections"):
         path = f"{folder.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            sig.append((path, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((path,))
+        files = spark.read.format("binaryFile").load(path)
+        state = files.agg(F.count("path"), F.sum("length"), F.max("modificationTime"), F.sum(F.hash("path", "length", "modificationTime")))
+        sig.append((path, *state.first()))
     return tuple(sig)
 
 
 def cleaned_run(spark: SparkSession, folder: str, policy: str = CAP_ALL) -> CleanedRun:
     """T for the landing folder, prepared once per session and input state."""
-    key = (spark.sparkContext.applicationId, _input_signature(folder), policy)
+    key = (spark.sparkContext.applicationId, _input_signature(spark, folder), policy)
     run = _RUNS.get(key)
     if run is None:
         labeled, unlabeled = read_connections(spark, folder)
@@ -320,7 +318,7 @@ _OUTPUT_ROOTS: dict[tuple, str] = {}
 
 
 def default_output_root(spark: SparkSession, folder: str) -> str:
-    key = (spark.sparkContext.applicationId, _input_signature(folder))
+    key = (spark.sparkContext.applicationId, _input_signature(spark, folder))
     if key not in _OUTPUT_ROOTS:
         _OUTPUT_ROOTS[key] = new_work_path(spark, "published")
     return _OUTPUT_ROOTS[key]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.functions.text import missing_to_null, normalize_category
+from connscope.functions.text import normalize_category
 from connscope.schema import ANOMALY
 from connscope.sources.published import commit, new_run_id, read_latest, write_table
 from connscope.streaming.ingest import raw_line_stream
@@ -14,8 +14,8 @@ COUNTS = "attack_counts"
 
 
 def attack_lines(stream: DataFrame) -> DataFrame:
-    service = normalize_category(missing_to_null(F.col("service")))
-    cls = normalize_category(missing_to_null(F.col("class")))
+    service = normalize_category(F.col("service"))
+    cls = normalize_category(F.col("class"))
     return stream.select(service.alias("service"), cls.alias("class")).where(F.col("class") == ANOMALY)
 
 
