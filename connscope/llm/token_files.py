@@ -21,8 +21,10 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,15 +38,17 @@ from connscope.session import new_work_path
 END_ID = 2
 LENGTH = 2048
 ROWS_PER_BATCH = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 DOCUMENT = pa.struct([("doc_id", pa.int64()), ("n_tokens", pa.int64())])
 
 
 class WordEncoder:
     """Encodes texts word by word with a tokenizer that never joins ids across white space.
 
-    Words repeat, so their ids are kept. A new word of Latin letters only goes straight
-    to the tokenizer's model; any other takes the whole way through its normalizer.
+    Words repeat, so their ids are kept, as the bytes of 32-bit numbers. Once CACHED_WORDS
+    are kept, those that weren't met since the last time are forgotten. A new word of
+    Latin letters only goes straight to the tokenizer's model; any other takes the whole
+    way through its normalizer.
     """
 
     def __init__(self, path: str):
@@ -53,35 +57,40 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.as_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def letters(self, word: str) -> tuple[int, ...]:
+    def letters(self, word: str) -> bytes:
         spelled = word if word.isascii() else self.as_letters.pre_tokenize_str(word)[0][0]
-        return tuple(t.id for t in self.tokenizer.model.tokenize(spelled))
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
-    def ids(self, word: str) -> tuple[int, ...]:
+    def keep(self, word: str, ids: bytes) -> bytes:
+        if len(self.known) >= CACHED_WORDS:
+            self.known, self.older = {}, self.known
+        self.known[word] = ids
+        return ids
+
+    def ids(self, word: str) -> bytes:
         found = self.known.get(word)
-        if found is None:
-            stem = word.rstrip(".,")
-            if stem.isalpha() and max(stem) < "Ā":
-                low = stem.lower()
-                found = self.known.get(low) or self.letters(low)
-                self.known[low] = found
-                if len(stem) < len(word):
-                    return found + self.ids(word[len(stem) :])
-            else:
-                found = tuple(self.tokenizer.encode(word, add_special_tokens=False).ids)
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            self.known[word] = found
-        return found
+        if found is not None:
+            return found
+        found = self.older.get(word)
+        if found is not None:
+            return self.keep(word, found)
+        stem = word.rstrip(".,")
+        if not (stem.isalpha() and max(stem) < "Ā"):
+            return self.keep(word, array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes())
+        if len(stem) < len(word):
+            return self.ids(stem) + self.ids(word[len(stem) :])
+        low = stem.lower()
+        return self.keep(word, self.letters(low) if low == word else self.ids(low))
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed with END_ID, and the number of ids per text."""
         split = words(texts)
         each = [self.ids(w) for w in split.distinct.to_pylist()]
-        sizes = np.fromiter(map(len, each), np.int64, len(each))
-        pool = np.fromiter((i for ids in each for i in ids), np.uint32, int(sizes.sum()))
+        sizes = np.fromiter(map(len, each), np.int64, len(each)) // 4
+        pool = np.frombuffer(b"".join(each), np.uint32)
         starts = np.cumsum(sizes) - sizes
         n = sizes[split.codes]
         ends = np.concatenate(([0], np.cumsum(n)))
@@ -90,6 +99,12 @@ class WordEncoder:
         return np.insert(pool[where], last, np.uint32(END_ID)), np.diff(last, prepend=0) + 1
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker use in turn."""
+    return WordEncoder(path)
+
+
 def _schema(length: int, id_type: pa.DataType) -> pa.Schema:
     return pa.schema(
         [("tokens", pa.list_(id_type, length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(DOCUMENT))],
@@ -193,7 +208,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, length: int
         for batch in batches:
             for part in text_slices(batch):
                 if writer is None:
-                    encoder, at = WordEncoder(tokenizer), TaskContext.get().partitionId()
+                    encoder, at = worker_encoder(tokenizer), TaskContext.get().partitionId()
                     path = f"{folder}/part-{at:06d}-{uuid.uuid4().hex}.arrow"
                     store, name = pafs.FileSystem.from_uri(path)
                     store.create_dir(os.path.dirname(name), recursive=True)
