@@ -18,9 +18,12 @@ Only fitted statistics reach the driver: 38 fences, 2 cut points, a few counters
 
 from __future__ import annotations
 
+import hashlib
+import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +55,18 @@ from connscope.schema import (
     SOURCE_RANK,
     TRAFFIC_CUT_PROBS,
 )
-from connscope.session import default_partitions, new_work_path
+from connscope.session import default_partitions, new_work_path, shared_work_dir
 from connscope.sources.cleaned import CLEANED, QUALITY_LOG, QUALITY_LOG_SCHEMA, write_cleaned
 from connscope.sources.landing import read_connections
+from connscope.sources.published import commit, latest_note, new_run_id
 
 # Range partitions of the staged table: about this many rows each. The broadcast table of
 # partition offsets has one small row per partition.
 ROWS_PER_PARTITION = 2_000_000
 
+# Part of the key of stored preparations: raise it whenever the rules of T change.
+RULES_VERSION = 1
+
 
 @dataclass
 class CleanedRun:
@@ -68,6 +75,7 @@ class CleanedRun:
     table: DataFrame
     path: str
     staged: DataFrame
+    staged_path: str
     fences: dict[str, Fence]
     c33: float
     c66: float
@@ -139,6 +147,7 @@ def build_cleaned(
         table=spark.read.parquet(cleaned_path),
         path=cleaned_path,
         staged=staged,
+        staged_path=staged_path,
         fences=fences,
         c33=c33,
         c66=c66,
@@ -164,15 +173,45 @@ def _input_signature(spark: SparkSession, folder: str) -> tuple:
     return tuple(sig)
 
 
+def _record_root(spark: SparkSession, signature: tuple, policy: str) -> str:
+    digest = hashlib.sha256(repr((RULES_VERSION, signature, policy)).encode()).hexdigest()
+    return f"{shared_work_dir(spark)}/connscope/prepared/{digest}"
+
+
+def save_run(spark: SparkSession, run: CleanedRun, root: str) -> None:
+    """Record where a run's tables lie and what it fitted, for later sessions."""
+    kept = ("path", "staged_path", "c33", "c66", "rows_before", "rows_after", "missing_cells", "outliers", "policy")
+    record = {name: getattr(run, name) for name in kept} | {"fences": [asdict(f) for f in run.fences.values()]}
+    commit(spark, root, new_run_id(), note=json.dumps(record))
+
+
+def saved_run(spark: SparkSession, root: str) -> CleanedRun | None:
+    """The run last recorded under root; None if there is none or its tables are gone."""
+    note = latest_note(spark, root)
+    if note is None:
+        return None
+    record = json.loads(note)
+    fences = {f["column"]: Fence(**f) for f in record.pop("fences")}
+    try:
+        table, staged = (spark.read.parquet(record[name]) for name in ("path", "staged_path"))
+    except AnalysisException:
+        return None
+    return CleanedRun(table=table, staged=staged, fences=fences, **record)
+
+
 def cleaned_run(spark: SparkSession, folder: str, policy: str = CAP_ALL) -> CleanedRun:
-    """T for the landing folder, prepared once per session and input state."""
-    key = (spark.sparkContext.applicationId, _input_signature(spark, folder), policy)
-    run = _RUNS.get(key)
-    if run is None:
-        labeled, unlabeled = read_connections(spark, folder)
-        run = build_cleaned(spark, labeled, unlabeled, policy)
+    """T for the landing folder, prepared once per input state: later sessions that share
+    the work folder read the stored tables and fit instead of preparing them again."""
+    signature = _input_signature(spark, folder)
+    key = (spark.sparkContext.applicationId, signature, policy)
+    if key not in _RUNS:
+        root = _record_root(spark, signature, policy)
+        run = saved_run(spark, root)
+        if run is None:
+            run = build_cleaned(spark, *read_connections(spark, folder), policy)
+            save_run(spark, run, root)
         _RUNS[key] = run
-    return run
+    return _RUNS[key]
 
 
 def cleaned_table(spark: SparkSession, folder: str, policy: str = CAP_ALL) -> DataFrame:

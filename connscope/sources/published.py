@@ -46,6 +46,15 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     return row["run"] if row else None
 
 
+def latest_note(spark: SparkSession, root: str) -> str | None:
+    """The note of the newest committed run under root, or None when nothing was committed."""
+    try:
+        commits = spark.read.schema("run string, note string").json(f"{root.rstrip('/')}/_commits/*")
+        return commits.agg(F.max_by("note", "run").alias("note")).first()["note"]
+    except AnalysisException:
+        return None
+
+
 def read_latest(spark: SparkSession, root: str, name: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
     run = latest_run(spark, root)
     if run is None:

@@ -32,7 +32,7 @@ def stream_attack_counts(spark: SparkSession, labeled_path: str, output_root: st
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         run = f"{batch_id:020d}-{new_run_id()}"
-        write_table(batch.coalesce(1), output_root, run, COUNTS)
+        write_table(batch, output_root, run, COUNTS)
         commit(batch.sparkSession, output_root, run)
 
     query = (
