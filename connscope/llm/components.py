@@ -18,9 +18,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     taken before rows are exchanged, so a node with very many neighbors is no burden.
     Edges with a null end and edges of a node to itself link nothing; a node that occurs in
     no other edge is not returned.
+
+    Both directions of an edge are made from one row: ``edges`` is computed once, so it may
+    return other edges for the same graph each time it runs.
     """
-    both = edges.where("a <> b").select("a", "b").union(edges.where("a <> b").select(F.col("b"), F.col("a"))).distinct()
-    both = staged(both, "edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = staged(edges.where("a <> b").select(F.explode(ways).alias("way")).select("way.a", "way.b").distinct(), "edges")
     roots = staged(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("root")), "roots")
     for _ in range(MOST_ROUNDS):
         near = both.join(roots, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("root").alias("near"))

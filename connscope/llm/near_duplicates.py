@@ -106,7 +106,12 @@ LEAST_ESTIMATE = LEAST / 100 - 5 * (LEAST / 100 * (1 - LEAST / 100) / REGISTERS)
 
 
 def group_links(keys: np.ndarray, sets: list[np.ndarray], block: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect all similar sets of a group; within a block only if there is just one."""
+    """Links that connect all similar sets of a group; within a block only if there is just one.
+
+    The same links in any order of the sets, so a task that runs again repeats its links.
+    """
+    order = np.argsort(keys)
+    keys, sets, block = keys[order], [sets[i] for i in order], block[order]
     sizes, sketches = np.array([len(s) for s in sets], float), np.stack([registers(s) for s in sets])
     two, parent, links = block.min() != block.max(), list(range(len(keys))), []
 

@@ -1,9 +1,13 @@
 """URL rules, benchmark passages and mixing, on rows made up for the tests."""
 
+import random
+
+import numpy as np
 import plain
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from connscope.llm import components, decontamination, source_mixing, url_filter
+from connscope.llm import components, decontamination, near_duplicates, source_mixing, url_filter
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -72,3 +76,25 @@ def test_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 101), (100, 102), (7, 7), (None, 3)]
     rows = components.connected_components(spark.createDataFrame(chain, "a long, b long")).collect()
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(41)}, 100: 100, 101: 100, 102: 100}
+
+
+def test_components_of_edges_that_turn_each_time(spark):
+    def turned(batches):
+        for batch in batches:
+            pairs = [random.SystemRandom().sample((2 * i, 2 * i + 1), 2) for i in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs, strict=True)], ["a", "b"])
+
+    edges = spark.range(0, 100, numPartitions=1).mapInArrow(turned, "a long, b long")
+    rows = components.connected_components(edges).collect()
+    assert {r.node: r.root for r in rows} == {i: i - i % 2 for i in range(200)}
+
+
+def test_links_do_not_depend_on_the_order_of_rows():
+    common = np.arange(1, 400, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    sets = [np.sort(np.append(common, np.uint64(i))) for i in range(12)]
+    keys, block = np.arange(12) * 7 - 30, np.zeros(12, int)
+    links = near_duplicates.group_links(keys, sets, block)
+    assert len(links) == 11
+    for seed in range(5):
+        order = np.random.default_rng(seed).permutation(12)
+        assert near_duplicates.group_links(keys[order], [sets[i] for i in order], block[order]) == links
