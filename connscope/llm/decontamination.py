@@ -1,15 +1,14 @@
 """Finds benchmark passages in documents, a few changed words notwithstanding.
 
-Words are hashed by spaced seeds: a mask picks some positions of a window of SPAN words
-and ignores the others, so a changed word spoils only the windows whose mask picks it.
-Windows of documents and of benchmark items meet on equal hashes. Each hit fixes how an
-item would lie over the document; the words that agree along it are counted, and the
-item is reported if at least the share SHARE of its words, and LEAST of them, agree.
+Every three words that lie within SPAN words are hashed, in documents and in benchmark
+items, and meet on equal hashes. Each hit fixes how an item would lie over the document; the
+words that agree along it are counted, and the item is reported if at least the share SHARE
+of its words, and LEAST of them, agree. No such item is missed: if each SPAN words held two
+that agree at most, about half of the words would agree.
 
-Documents are hashed at every STEP-th word, items at every word, so a shared passage of
-SPAN + STEP - 1 words always has a common window. Seeds of items are broadcast in groups
-of at most ITEMS_AT_ONCE items of at most ITEM_WORDS words, one pass each: longer items
-are cut into pieces, and a document matches an item if it holds any piece.
+Hashes of items are broadcast in groups of at most ITEMS_AT_ONCE items of at most ITEM_WORDS
+words, one pass each: longer items are cut into pieces, and a document matches an item if it
+holds any piece.
 
 Everything is built from DataFrame functions.
 """
@@ -23,14 +22,13 @@ from pyspark.sql import functions as F
 
 from connscope.llm.text import staged
 
-SPAN = 9
-#: Positions that each mask picks from a window.
-MASKS = [(0, 1, 3, 4, 7, 8), (0, 2, 3, 5, 6, 8)]
-STEP = 2
+SPAN = 4
+#: All ways to pick three of SPAN words; the last three are the first three one word on.
+MASKS = [(0, 1, 2), (0, 1, 3), (0, 2, 3)]
 SHARE = 0.6
 LEAST = 9
 ITEM_WORDS = 500
-ITEMS_AT_ONCE = 5_000
+ITEMS_AT_ONCE = 3_000
 
 
 def _words(text: str) -> Column:
@@ -39,6 +37,11 @@ def _words(text: str) -> Column:
     return F.split(plain, " ")
 
 
+def _places() -> Column:
+    """Where three words or more are left."""
+    return F.when(F.size("_words") >= SPAN - 1, F.sequence(F.lit(0), F.size("_words") - SPAN + 1))
+
+
 def _seeds(at: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(m), *[F.get("_words", at + i) for i in mask]) for m, mask in enumerate(MASKS)])
 
@@ -59,13 +62,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("item_id", "piece"), F.lit(groups)))
 
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("_words"))
-    places = F.when(F.size("_words") >= SPAN, F.sequence(F.lit(0), F.size("_words") - SPAN, F.lit(STEP)))
-    windows = texts.select("*", F.explode(places).alias("at")).select("*", F.explode(_seeds(F.col("at"))).alias("seed"))
+    windows = texts.select("*", F.explode(_places()).alias("at")).select("*", F.explode(_seeds(F.col("at"))).alias("seed"))
     found = []
     for group in range(groups):
         part = pieces.where(F.col("group") == group)
-        every = F.when(F.size("_words") >= SPAN, F.sequence(F.lit(0), F.size("_words") - SPAN))
-        seeds = part.select("item_id", "piece", "_words", F.explode(every).alias("_at"))
+        seeds = part.select("item_id", "piece", "_words", F.explode(_places()).alias("_at"))
         seeds = seeds.select("item_id", "piece", "_at", F.explode(_seeds(F.col("_at"))).alias("seed")).distinct()
         hits = windows.join(F.broadcast(seeds), "seed").withColumn("start", F.col("at") - F.col("_at"))
         whole = part.select("item_id", "piece", F.col("_words").alias("_item"))

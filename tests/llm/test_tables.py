@@ -50,6 +50,16 @@ def test_passages_with_changed_words(spark):
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_passage_over_the_share_is_missed(spark):
+    item, draws = [f"i{k}" for k in range(15)], random.Random(3)
+    texts = [["o"] * (n % 2) + [w if k in same else "X" for k, w in enumerate(item)] for n in range(300) for same in [draws.sample(range(15), 9)]]
+    texts += [["o"] * n + [f"n{k}" for k in range(9)] for n in range(4)]
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 0) for i, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(f"n{k}" for k in range(9)))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert found == {(i, 1 if i < 300 else 2) for i in range(304)}
+
+
 def test_mixing_reaches_the_weights(spark):
     text = "w " * 50
     rows = [(i, text, "en" if i % 4 else "de", f"s{i % 3}", 0) for i in range(1200)]
