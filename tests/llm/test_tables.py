@@ -60,6 +60,26 @@ def test_no_passage_over_the_share_is_missed(spark):
     assert found == {(i, 1 if i < 300 else 2) for i in range(304)}
 
 
+def test_passages_do_not_depend_on_the_length_of_the_item(spark):
+    short, middle, long, tail = ([f"{c}{k}" for k in range(n)] for c, n in (("s", 15), ("m", 38), ("l", 450), ("t", 509)))
+    other = [f"o{k}" for k in range(30)]
+    texts = {
+        "inserted": (middle[:19] + ["X"] + middle[19:], 2),
+        "dropped": (middle[:19] + middle[20:], 2),
+        "inserted in a short item": (short[:7] + ["X"] + short[7:], 1),
+        "dropped from a short item": (other + short[:7] + short[8:], 1),
+        "quoted": (other + long[100:300] + other, 3),
+        "quoted across a cut": (other + tail[490:506] + other, 4),
+        "end": (tail[-9:] + other, None),
+        "nine words": (other + tail[100:109] + other, None),
+        "other": (other, None),
+    }
+    docs = spark.createDataFrame([(i, " ".join(t), "en", "s", 0) for i, (t, _) in enumerate(texts.values())], SCHEMA)
+    benchmark = spark.createDataFrame([(i + 1, " ".join(t)) for i, t in enumerate((short, middle, long, tail))], "item_id long, text string")
+    found = {r.doc_id: r.item_id for r in decontamination.find_passages(docs, benchmark).collect()}
+    assert {name: found.get(i) for i, name in enumerate(texts)} == {name: item for name, (_, item) in texts.items()}
+
+
 def test_mixing_reaches_the_weights(spark):
     text = "w " * 50
     rows = [(i, text, "en" if i % 4 else "de", f"s{i % 3}", 0) for i in range(1200)]
