@@ -139,7 +139,7 @@ def group_links(keys: np.ndarray, sets: list[np.ndarray], block: np.ndarray) ->
 
 
 def _sketched(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, key of the set and band keys of every row; no words: null key, no bands."""
+    """doc_id, hash of the text, n_shingles, key of the set and band keys of every row; no words: null key, no bands."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,14 +147,15 @@ def _sketched(docs: DataFrame) -> DataFrame:
                 sets = shingle_sets(part.column("text"))
                 columns = [
                     part.column("doc_id"),
+                    part.column("text_key"),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                     pa.array([band_keys(registers(s)) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
 
-    plain = docs.select(F.col("doc_id").cast("long"), "text")
-    return plain.mapInArrow(sketch, "doc_id long, n_shingles long, set_key long, bands array<long>")
+    plain = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    return plain.mapInArrow(sketch, "doc_id long, text_key long, n_shingles long, set_key long, bands array<long>")
 
 
 def _family_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
@@ -199,6 +200,11 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     component its id; where no document of a group has one, component_id is null and all
     are kept.
     """
+    return _grouped(docs).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """The duplicate groups with text_key, the hash of the text, and root, which tells groups apart without ids."""
     rows = staged(_sketched(docs), "sketches")
     classes = rows.where("set_key is not null").groupBy("set_key")
     classes = staged(classes.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
@@ -217,20 +223,31 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     named = classes.select("set_key", "doc_id").join(groups, F.col("set_key") == F.col("node"), "left")
     named = staged(named.select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root")), "class-groups")
     first = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(first, "root").select("set_key", "component_id")
+    named = named.join(first, "root").select("set_key", "root", "component_id")
     joined = rows.drop("bands").join(named, "set_key", "left")
     component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     joined = joined.withColumn("component_id", component)
-    return joined.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return joined.select("doc_id", "text_key", "n_shingles", "root", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of docs that represent their group, with their columns; repeated ids stay once."""
-    groups = staged(duplicate_groups(docs), "duplicate-groups")
-    dropped = staged(groups.where("not kept and doc_id is not null").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped-ids")
-    left = docs.join(dropped, docs["doc_id"] == F.col("_dropped"), "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id"])
+    """The rows of docs that represent their group, with their columns.
+
+    Of the rows with one id, one stays for each group that the id represents, so different
+    texts under one id all stay. Rows without an id stay.
+    """
+    groups = staged(_grouped(docs).where("doc_id is not null"), "duplicate-groups")
+    dropped = groups.where("not kept").select("doc_id", "text_key")
+    repeated = not groups.groupBy("doc_id").count().where("count > 1").isEmpty()
+    if repeated:
+        texts = groups.where("kept").groupBy("doc_id", "root").agg(F.array_sort(F.collect_set("text_key")).alias("texts"))
+        dropped = dropped.union(texts.select("doc_id", F.explode(F.slice("texts", 2, F.size("texts")))))
+    dropped = staged(dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "dropped-rows")
+    left = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    if not repeated:
+        return left
+    once = left.where("doc_id is not null").withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")
+    return once.union(left.where("doc_id is null"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

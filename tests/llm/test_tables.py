@@ -128,3 +128,13 @@ def test_links_do_not_depend_on_the_order_of_rows():
     for seed in range(5):
         order = np.random.default_rng(seed).permutation(12)
         assert near_duplicates.group_links(keys[order], [sets[i] for i in order], block[order]) == links
+
+
+def test_rows_with_repeated_or_missing_ids(spark):
+    a, b, c, d, e = (" ".join(f"{x}{k}" for k in range(60)) for x in "abcde")
+    rows = [(0, a), (1, a), (1, b), (2, c), (2, c), (2, c.upper()), (2, c + " more"), (2, d), (None, d + " " + e), (None, e)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], SCHEMA)
+    left = near_duplicates.drop_duplicates(docs)
+    assert left.columns == docs.columns
+    found = sorted((str(r.doc_id), r.text.lower()[0], len(r.text.split()) // 60) for r in left.collect())
+    assert found == [("0", "a", 1), ("1", "b", 1), ("2", "c", 1), ("2", "d", 1), ("None", "d", 2), ("None", "e", 1)]
