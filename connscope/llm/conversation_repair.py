@@ -21,20 +21,19 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connscope.llm.text import staged
+from connscope.llm.text import batches_of, rows_of, staged
 
 REROLE, DELETE, INSERT, TRUNCATED = 2, 3, 2, 1
 ROLES = {"u": "user", "a": "assistant"}
 FOLLOWS = {"su", "ua", "au"}
 WHITE = " \t\n\x0b\f\r"
-ROWS_OUT = 5_000
 
 # What a span may become: nothing, or its first and last role.
 SPANS = ("", "ss", "su", "sa", "uu", "ua", "au", "aa")
@@ -115,16 +114,6 @@ def repaired(edits: str, turns: Iterator[tuple[str, str]]) -> Iterator[tuple[str
         yield role, text
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, ROWS_OUT)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema.names)
-
-
 def _turns(conversations: DataFrame) -> DataFrame:
     """The columns in use; a missing role or text counts as one space."""
     text = [F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(c) for c in ("role", "text")]
@@ -162,7 +151,7 @@ def repair_plans(conversations: DataFrame) -> DataFrame:
         return conv_id, gaps, *faults.values(), illegal, *(parse if len(letters) > 64 else _short)("".join(letters))
 
     def plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches((plan(k, turns) for k, turns in groupby(_rows(batches), itemgetter(0))), PLAN)
+        yield from batches_of((plan(k, turns) for k, turns in groupby(rows_of(batches), itemgetter(0))), PLAN)
 
     ordered = _turns(conversations).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
     digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
@@ -178,11 +167,11 @@ def repaired_turns(conversations: DataFrame, plans: DataFrame) -> DataFrame:
 
     def repair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for conv_id, turns in groupby(_rows(batches), itemgetter(0)):
+            for conv_id, turns in groupby(rows_of(batches), itemgetter(0)):
                 edits = next(turns)[1]
                 yield from ((conv_id, *turn) for turn in repaired(edits, (t[2:] for t in turns)))
 
-        yield from _batches(rows(), pa.schema([("conv_id", pa.int64()), ("role", pa.string()), ("text", pa.string())]))
+        yield from batches_of(rows(), pa.schema([("conv_id", pa.int64()), ("role", pa.string()), ("text", pa.string())]))
 
     # the plan of a conversation goes ahead of its turns
     none = F.lit(None).cast("string")
@@ -207,8 +196,8 @@ def repair_reports(conversations: DataFrame, ids: DataFrame) -> DataFrame:
                 between = "\n"
             return sha.hexdigest()
 
-        rows = ((k, digest(turns)) for k, turns in groupby(_rows(batches), itemgetter(0)))
-        yield from _batches(rows, pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())]))
+        rows = ((k, digest(turns)) for k, turns in groupby(rows_of(batches), itemgetter(0)))
+        yield from batches_of(rows, pa.schema([("conv_id", pa.int64()), ("repaired_sha256", pa.string())]))
 
     plans = staged(repair_plans(conversations), "repair-plans")
     shas = repaired_turns(conversations, plans).mapInArrow(digests, "_id long, repaired_sha256 string")

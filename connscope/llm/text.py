@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ from connscope.session import new_work_path
 WHITE_SPACE = r"\x20\x09-\x0D"
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 SLICE_BYTES = 2_000_000
+ROWS_OUT = 5_000
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -38,6 +40,18 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
             yield batch.slice(start, end - start)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of a partition one by one."""
+    for batch in batches:
+        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows gathered into batches of ROWS_OUT."""
+    while some := list(islice(rows, ROWS_OUT)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), schema.types, strict=True)], schema.names)
+
+
 def map_bytes(texts: pa.StringArray, table: bytes) -> pa.StringArray:
     """Replace ASCII bytes by a 256-byte table; null becomes empty text."""
     texts = pc.fill_null(texts, "")

@@ -59,7 +59,7 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def duplicate_groups(rows):
+def duplicate_groups(rows, least=85):
     """doc_id: (n_shingles, component_id), by comparing all pairs that share a shingle."""
     sets = {d: shingles(t) for d, t in rows}
     parent, holders = {d: d for d in sets}, defaultdict(list)
@@ -72,7 +72,7 @@ def duplicate_groups(rows):
     for d, s in sorted(sets.items()):
         shared = Counter(o for x in s for o in holders[x])
         for other, n in shared.items():
-            if 100 * n >= 85 * (len(s) + len(sets[other]) - n):
+            if 100 * n >= least * (len(s) + len(sets[other]) - n):
                 a, b = sorted((root(d), root(other)))
                 parent[b] = a
         for x in s:
