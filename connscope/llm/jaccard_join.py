@@ -38,7 +38,7 @@ LEAST = 80  # percent of the union
 SKETCH_BITS = 1024
 BLOCK = 1_000
 #: Sets of sizes below LIMITS[j], and not below LIMITS[j - 1], are in band j. Partners are at most one band apart.
-LIMITS = np.array([int(4 * 1.5**j) for j in range(1, 60)])
+LIMITS = np.array([4 * 3**j for j in range(1, 37)])
 
 
 def most_different(sizes: int) -> int:
@@ -47,9 +47,10 @@ def most_different(sizes: int) -> int:
 
 
 def part_keys(shingles: np.ndarray, band: int) -> np.ndarray:
-    """Keys of which two similar sets with sizes under the band's limit share at least one."""
-    bound = most_different(2 * (int(LIMITS[band]) - 1))
-    n_parts = (bound + 1) * 5 // 4 + 3
+    """Keys of a set of which it shares at least one with each similar set whose size, like its own or above it, is under the band's limit."""
+    size, limit = len(shingles), int(LIMITS[band])
+    bound = most_different(size + min(limit - 1, size * 100 // LEAST))
+    n_parts = (most_different(2 * (limit - 1)) + 1) * 5 // 4 + 3
     part = ((shingles >> np.uint64(32)) % np.uint64(n_parts)).astype(np.uint16 if n_parts < 1 << 16 else np.uint32)
     order = np.argsort(part, kind="stable")
     part = part[order].astype(np.uint64)
@@ -57,7 +58,7 @@ def part_keys(shingles: np.ndarray, band: int) -> np.ndarray:
     sizes = np.diff(starts, append=len(part))
     salt = np.uint64(band * 0x9E3779B97F4A7C15 % (1 << 64))
     keys = mixed(np.bitwise_xor.reduceat(mixed(shingles[order] ^ salt), starts) + part[starts])
-    if n_parts - len(starts) >= n_parts - bound:
+    if len(starts) <= bound:
         return np.concatenate((keys, mixed(shingles + salt)))
     return keys[np.lexsort((keys, -sizes))[: bound + 1]]
 
@@ -139,31 +140,37 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar, by their full sets."""
+    """The pairs (a, b) that are similar, by their full sets.
+
+    The sets of all a go to their b, which a task holds while they pass by. A b with many
+    partners is sent to several tasks.
+    """
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                found = shingle_sets(part.column("text"))
-                keys = pa.array([set_key(s) if len(s) else None for s in found], pa.int64())
-                held = pa.array([s.tobytes() for s in found], pa.binary())
-                wanted = pa.array([k == w for k, w in zip(keys.to_pylist(), part.column("set_key").to_pylist(), strict=True)], pa.bool_())
-                yield pa.RecordBatch.from_arrays([keys.filter(wanted), held.filter(wanted)], ["set_key", "shingles"])
+                held = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("set_key"), part.column("goals"), held], ["set_key", "goals", "shingles"])
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (batch.column(c).to_pylist() for c in ("s_a", "s_b"))
-            right = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(one, two, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
+        def links() -> Iterator[tuple[int, int]]:
+            for (b, _), rows in groupby(rows_of(batches), itemgetter(0, 1)):
+                goal = np.frombuffer(next(rows)[3], np.uint64)
+                yield from ((a, b) for _, _, a, shingles in rows if a != b and similar(np.frombuffer(shingles, np.uint64), goal))
+
+        yield from batches_of(links(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
     pairs = staged(pairs, "candidates")
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = staged(nodes.join(sets, "set_key").select("set_key", "doc_id", "text_key"), "candidate-sets")
-    texts = matching(_plain(docs), ["doc_id", "text_key"], wanted)
-    held = texts.select("text", "set_key").mapInArrow(full, "set_key long, shingles binary")
-    held = staged(held, "full-sets").dropDuplicates(["set_key"])
-    a, b = (held.select(F.col("set_key").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
-    return staged(pairs.join(a, "a").join(b, "b").mapInArrow(check, "a long, b long"), "links")
+    goals = pairs.groupBy("b").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
+    others = pairs.join(goals, "b").select(F.col("a").alias("set_key"), "b", F.pmod(F.xxhash64("a"), F.col("n")).cast("int").alias("share"))
+    selves = goals.select(F.col("b").alias("set_key"), "b", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("share"))
+    wanted = others.union(selves).groupBy("set_key").agg(F.collect_list(F.struct("b", "share")).alias("goals"))
+    wanted = staged(wanted.join(sets, "set_key").select("set_key", "doc_id", "text_key", "goals"), "candidate-sets")
+    texts = matching(_plain(docs), ["doc_id", "text_key"], wanted).select("set_key", "goals", "text")
+    held = texts.mapInArrow(full, "set_key long, goals array<struct<b: long, share: int>>, shingles binary")
+    sent = held.select(F.explode("goals").alias("goal"), "set_key", "shingles").select("goal.b", "goal.share", "set_key", "shingles")
+    met = sent.repartition("b", "share").sortWithinPartitions("b", "share", F.col("set_key") != F.col("b"))
+    return staged(met.mapInArrow(check, "a long, b long"), "links")
 
 
 def _still_apart(met: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
