@@ -41,7 +41,7 @@ def measured(docs: DataFrame) -> DataFrame:
     doesn't cover.
     """
     text = F.coalesce("text", F.lit(""))
-    trimmed = F.regexp_replace(text, f"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$", "")
+    trimmed = F.regexp_replace(text, rf"^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+\z", "")
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{WHITE_SPACE}]+"))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     df = docs.withColumns({"_words": words, "_lines": lines})
