@@ -1,7 +1,8 @@
 """Grouped counts, shares, count matrices and top-k lists over a selection.
 
 Groups whose key is null are left out and unobserved combinations have no row,
-except in the zero-filled matrices.
+except in the zero-filled matrices. A selection may also be given by the rows of a rollup,
+which stand for their records.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from connscope.operators.rollup import n_records
 from connscope.operators.selection import anomalies
 
 def _non_null(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,7 +33,7 @@ def _with_share(grouped: DataFrame, value: str, out: str = "pct", null_if_zero:
 
 
 def count_by(df: DataFrame, keys: Sequence[str], with_share: bool = False) -> DataFrame:
-    grouped = _non_null(df, keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+    grouped = _non_null(df, keys).groupBy(*keys).agg(n_records(df).alias("count"))
     return _with_share(grouped, "count") if with_share else grouped
 
 

@@ -5,6 +5,8 @@ distributed hash aggregation with map-side combining), then derives every card f
 that small grouped table: totals, distinct counts and the most frequent or heaviest
 key. One-row partial results are merged by a union and a second aggregation rather
 than a join.
+
+A selection may also be given by the rows of a rollup, which stand for their records.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.functions.rounding import ratio_half_even
+from connscope.operators.rollup import n_records
 from connscope.schema import ANOMALY, ENGINEERED_FEATURE_COUNT, QUALITY_COLUMNS
 
 NOT_AVAILABLE = "Not available"
@@ -42,10 +45,10 @@ def _is_anomaly() -> Column:
 
 def _service_protocol_groups(selection: DataFrame) -> DataFrame:
     return selection.groupBy("service", "protocol_type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(_is_anomaly()).alias("attacks"),
+        n_records(selection).alias("n"),
+        n_records(selection, _is_anomaly()).alias("attacks"),
         F.sum("total_traffic").alias("traffic"),
-        F.count_if(F.col("threat_level") == "High").alias("high"),
+        n_records(selection, F.col("threat_level") == "High").alias("high"),
     )
 
 
@@ -87,9 +90,9 @@ def threat_summary(selection: DataFrame) -> DataFrame:
     """Attacks, attack share, high-threat events, top attacked service and flag, the
     commonest severity and the mean risk."""
     groups = selection.groupBy("service", "flag", "attack_severity").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(_is_anomaly()).alias("attacks"),
-        F.count_if(F.col("threat_level") == "High").alias("high"),
+        n_records(selection).alias("n"),
+        n_records(selection, _is_anomaly()).alias("attacks"),
+        n_records(selection, F.col("threat_level") == "High").alias("high"),
         F.sum("risk_score").alias("risk"),
     )
     totals = groups.agg(
@@ -116,7 +119,7 @@ def threat_summary(selection: DataFrame) -> DataFrame:
 def traffic_summary(selection: DataFrame) -> DataFrame:
     """Volume, mean duration and bytes, and the protocol and service carrying the most traffic."""
     groups = selection.groupBy("service", "protocol_type").agg(
-        F.count(F.lit(1)).alias("n"),
+        n_records(selection).alias("n"),
         F.sum("total_traffic").alias("traffic"),
         F.sum("duration").alias("duration"),
         F.sum("src_bytes").alias("src"),

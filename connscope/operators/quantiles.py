@@ -41,28 +41,29 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return unpivot_values(df, columns).groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
 
 
-def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add rank bounds to (column, v, w): ``below`` values are smaller than v and
-    ``through`` values are at most v, within each column."""
+def running_totals(counts: DataFrame, weights: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Add to (column, v, weights) the totals ``through_<weight>`` over all values up to v of the column."""
     spark, path = counts.sparkSession, new_work_path(counts.sparkSession, "value-ranges")
     keys = ["column", "v"]
     ranged = counts.repartitionByRange(num_partitions, *keys) if num_partitions else counts.repartitionByRange(*keys)
     # The ranges come from a sample, which a second evaluation may draw anew; stored, they hold for both uses below.
-    ranged.withColumn("_part", F.spark_partition_id()).write.parquet(path)
-    ranged = spark.read.schema("column string, v double, w bigint, _part int").parquet(path)
-    local_window = (
-        Window.partitionBy("_part", "column").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = ranged.withColumn("_local", F.sum("w").over(local_window))
-    part_totals = ranged.groupBy("_part", "column").agg(F.sum("w").alias("_pt"))
+    ranged = ranged.select("column", "v", *weights, F.spark_partition_id().alias("_part"))
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
+    inside = Window.partitionBy("_part", "column").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = part_totals.select(
-        "_part", "column", F.coalesce(F.sum("_pt").over(earlier), F.lit(0)).alias("_offset")
-    )
-    through = F.col("_offset") + F.col("_local")
-    return local.join(F.broadcast(offsets), ["_part", "column"]).select(
-        "column", "v", "w", (through - F.col("w")).alias("below"), through.alias("through")
-    )
+    totals = ranged.groupBy("_part", "column").agg(*[F.sum(w).alias(f"_{w}") for w in weights])
+    offsets = totals.select("_part", "column", *[F.coalesce(F.sum(f"_{w}").over(earlier), F.lit(0)).alias(f"_{w}") for w in weights])
+    local = ranged.select("*", *[F.sum(w).over(inside).alias(f"_in_{w}") for w in weights])
+    through = [(F.col(f"_in_{w}") + F.col(f"_{w}")).alias(f"through_{w}") for w in weights]
+    return local.join(F.broadcast(offsets), ["_part", "column"]).select("column", "v", *weights, *through)
+
+
+def cumulative_counts(counts: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Add rank bounds to (column, v, w): ``below`` values are smaller than v and
+    ``through`` values are at most v, within each column."""
+    through = running_totals(counts, ["w"], num_partitions)
+    return through.select("column", "v", "w", (F.col("through_w") - F.col("w")).alias("below"), F.col("through_w").alias("through"))
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.operators import aggregates, distributions, kpis, quality
+from connscope.operators.rollup import as_selection
 from connscope.operators.selection import (
     Selection,
     anomalies,
@@ -21,7 +22,12 @@ from connscope.operators.selection import (
     saved_selection,
 )
 from connscope.plans.pipeline import cleaned_table, published_root, read_quality_log, read_quality_log_full
+from connscope.plans.rollups import dashboard_rollup
+from connscope.schema import EXPORT_COLUMNS
+from connscope.session import kept_path
+from connscope.sources.csv_text import read_csv, write_csv
 from connscope.sources.landing import DASHBOARD_SELECTIONS, read_table
+from connscope.sources.published import commit, latest_run, new_run_id, run_path
 
 
 def selected(spark: SparkSession, folder: str, selection: Selection | None = None) -> DataFrame:
@@ -36,6 +42,18 @@ def apply_selection_job(spark: SparkSession, folder: str, selection: Selection |
     return selected(spark, folder, selection)
 
 
+def export_selection_csv(spark: SparkSession, folder: str, selection: Selection | None = None, root: str | None = None) -> DataFrame:
+    """Export the matching records as CSV below ``root`` and return them as read back.
+
+    Each export is complete in a folder of its own; the latest one replaces those before it.
+    """
+    root, run = root or kept_path(spark, "selection-export", folder), new_run_id()
+    rows = selected(spark, folder, selection).select(*EXPORT_COLUMNS)
+    write_csv(rows, run_path(root, run, "selection"))
+    commit(spark, root, run)
+    return read_csv(spark, run_path(root, latest_run(spark, root), "selection"), rows.schema)
+
+
 def saved_selections(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, DASHBOARD_SELECTIONS)
 
@@ -145,10 +163,11 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
     """Every card, chart and table of the four pages for one selection, in long form:
     (page, widget, row) with each result row as JSON.
 
-    Cards and charts are independent aggregations over the same filtered scan; the
-    union runs them as one job.
+    Cards, counts and matrices come from the stored rollup, a few thousand rows. What needs
+    single values (histograms, samples, the trend, correlations) reads the selection itself.
     """
     s = selected(spark, folder, selection)
+    few = apply_selection(as_selection(dashboard_rollup(spark, folder)), selection)
     profile = distributions.selection_profile(s)
 
     def span(name: str) -> tuple:
@@ -159,36 +178,36 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
     full_log = read_quality_log_full(spark, log_root)
     duplicates = _logged_duplicates(spark, folder)
     widgets = [
-        ("overview", "executive_summary", kpis.executive_summary(s)),
+        ("overview", "executive_summary", kpis.executive_summary(few)),
         ("overview", "attack_trend", distributions.attack_trend(s, profile)),
-        ("overview", "threat_distribution", aggregates.threat_distribution(s)),
-        ("overview", "protocol_by_class", aggregates.protocol_by_class(s)),
-        ("overview", "top_attack_services", aggregates.top_attack_services(s, 8)),
-        ("overview", "protocol_service_matrix", aggregates.protocol_service_matrix(s)),
+        ("overview", "threat_distribution", aggregates.threat_distribution(few)),
+        ("overview", "protocol_by_class", aggregates.protocol_by_class(few)),
+        ("overview", "top_attack_services", aggregates.top_attack_services(few, 8)),
+        ("overview", "protocol_service_matrix", aggregates.protocol_service_matrix(few)),
         ("overview", "bytes_histograms", distributions.bytes_histograms(s, ranges={c: span(c) for c in ("src_bytes", "dst_bytes")})),
-        ("overview", "connection_category_counts", aggregates.connection_category_counts(s)),
-        ("overview", "top_services", aggregates.top_services(s)),
-        ("threats", "threat_summary", kpis.threat_summary(s)),
-        ("threats", "attacks_by_flag_protocol", aggregates.attacks_by_flag_protocol(s)),
-        ("threats", "severity_distribution", aggregates.severity_distribution(s)),
-        ("threats", "threat_by_protocol", aggregates.threat_by_protocol(s)),
+        ("overview", "connection_category_counts", aggregates.connection_category_counts(few)),
+        ("overview", "top_services", aggregates.top_services(few)),
+        ("threats", "threat_summary", kpis.threat_summary(few)),
+        ("threats", "attacks_by_flag_protocol", aggregates.attacks_by_flag_protocol(few)),
+        ("threats", "severity_distribution", aggregates.severity_distribution(few)),
+        ("threats", "threat_by_protocol", aggregates.threat_by_protocol(few)),
         ("threats", "risk_histogram", distributions.risk_histogram(s, value_range=span("risk_score"))),
-        ("threats", "top_attack_services", aggregates.top_attack_services(s, 10)),
-        ("threats", "protocol_flag_matrix", aggregates.protocol_flag_matrix(s)),
+        ("threats", "top_attack_services", aggregates.top_attack_services(few, 10)),
+        ("threats", "protocol_flag_matrix", aggregates.protocol_flag_matrix(few)),
         ("threats", "error_rate_sample", distributions.error_rate_sample(s)),
-        ("traffic", "traffic_summary", kpis.traffic_summary(s)),
-        ("traffic", "traffic_by_protocol", aggregates.traffic_by_protocol(s)),
-        ("traffic", "top_services_by_traffic", aggregates.top_services_by_traffic(s)),
-        ("traffic", "traffic_category_counts", aggregates.traffic_category_counts(s)),
+        ("traffic", "traffic_summary", kpis.traffic_summary(few)),
+        ("traffic", "traffic_by_protocol", aggregates.traffic_by_protocol(few)),
+        ("traffic", "top_services_by_traffic", aggregates.top_services_by_traffic(few)),
+        ("traffic", "traffic_category_counts", aggregates.traffic_category_counts(few)),
         ("traffic", "bytes_sample", distributions.bytes_sample(s)),
         ("traffic", "duration_histogram", distributions.duration_histogram(s, value_range=span("pos_duration"))),
-        ("traffic", "traffic_by_connection_category", aggregates.traffic_by_connection_category(s)),
+        ("traffic", "traffic_by_connection_category", aggregates.traffic_by_connection_category(few)),
         ("traffic", "same_service_rate_histogram", distributions.same_service_rate_histogram(s, value_range=span("same_srv_rate"))),
         ("traffic", "connection_count_sample", distributions.connection_count_sample(s)),
         ("quality", "quality_summary", kpis.quality_summary(s, duplicates)),
         ("quality", "missing_by_column", quality.missing_by_column(s)),
         ("quality", "cleaning_summary", quality.cleaning_summary(log_row)),
-        ("quality", "class_counts", aggregates.class_counts(s)),
+        ("quality", "class_counts", aggregates.class_counts(few)),
         ("quality", "box_summary", distributions.box_summary(s)),
         ("quality", "correlation_matrix", distributions.correlation_matrix(s, profile=profile)),
     ]

@@ -173,8 +173,17 @@ def _input_signature(spark: SparkSession, folder: str) -> tuple:
     return tuple(sig)
 
 
+def _digest(signature: tuple, policy: str) -> str:
+    return hashlib.sha256(repr((RULES_VERSION, signature, policy)).encode()).hexdigest()
+
+
+def input_digest(spark: SparkSession, folder: str, policy: str = CAP_ALL) -> str:
+    """Changes whenever a raw file of the folder, the cap policy or the rules do."""
+    return _digest(_input_signature(spark, folder), policy)
+
+
 def _record_root(spark: SparkSession, signature: tuple, policy: str) -> str:
-    digest = hashlib.sha256(repr((RULES_VERSION, signature, policy)).encode()).hexdigest()
+    digest = _digest(signature, policy)
     return f"{shared_work_dir(spark)}/connscope/prepared/{digest}"
 
 

@@ -21,6 +21,7 @@ RELATIONS = (
     ("cleaned_data_skip_zero_iqr", "cleaned_table_skip_zero_iqr"),
     ("missing_counts", "missing_cell_count"),
     ("outlier_totals", "outlier_counts"),
+    ("fitted_bounds", "iqr_bounds"),
 )
 _DEPENDS = {
     "deduplicated_records": (),
@@ -29,6 +30,7 @@ _DEPENDS = {
     "cleaned_data_skip_zero_iqr": ("parsed_records",),
     "missing_counts": ("deduplicated_records",),
     "outlier_totals": ("parsed_records",),
+    "fitted_bounds": ("parsed_records",),
 }
 
 
@@ -41,7 +43,7 @@ def _strip_comments(sql: str) -> str:
 
 
 def available() -> list[str]:
-    derived = {file for _, file in RELATIONS} - {"missing_cell_count", "outlier_counts"}
+    derived = {file for _, file in RELATIONS} - {"missing_cell_count", "outlier_counts", "iqr_bounds"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in derived)
 
 

@@ -63,6 +63,12 @@ CLEANED_COLUMNS = (
 # (landing metadata excluded).
 QUALITY_COLUMNS = RECORD_COLUMNS + DERIVED_COLUMNS
 
+# Column order of an export: the record as landed, then what was derived.
+EXPORT_COLUMNS = (
+    ["duration", "protocol_type", "service", "flag"] + INTEGER_COLUMNS[1:21]
+    + RATE_COLUMNS[:7] + INTEGER_COLUMNS[21:] + RATE_COLUMNS[7:] + ["class"] + DERIVED_COLUMNS
+)
+
 # The six dimensions a dashboard selection can filter on.
 SELECTION_DIMENSIONS = [
     "protocol_type", "service", "class", "threat_level", "traffic_category", "flag",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -34,6 +35,11 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_work_dir(spark)}/connscope/{name}-{uuid.uuid4().hex}"
 
 
+def kept_path(spark: SparkSession, name: str, folder: str) -> str:
+    """The path below the shared work folder where later sessions find what was kept for a landing folder."""
+    return f"{shared_work_dir(spark)}/connscope/kept/{name}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:32]}"
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Partitions for explicitly partitioned steps: the cluster's parallelism (cores)."""
     return max(1, spark.sparkContext.defaultParallelism)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from connscope.schema import CLEANED_COLUMNS
-from connscope.sources.published import commit, new_run_id, read_latest, write_table
+from connscope.sources.csv_text import read_csv, write_csv
+from connscope.sources.published import commit, latest_run, new_run_id, read_latest, run_path, write_table
 
 CLEANED = "cleaned"
 QUALITY_LOG = "quality_log"
@@ -28,8 +30,7 @@ QUALITY_LOG_SCHEMA = (
     "total_records_after bigint, outlier_counts_by_column map<string,bigint>"
 )
 
-# CSV keeps every character of a cell: no trimming on write or read, header row, and
-# the empty string reserved for null.
+# Raw CSV keeps every character of a cell: no trimming, header row. Empty cells are missing.
 CSV_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -46,7 +47,7 @@ def write_cleaned(table: DataFrame, root: str, log: DataFrame | None = None, fmt
     spark = table.sparkSession
     run = new_run_id()
     if fmt == "csv":
-        table.select(*CLEANED_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(f"{root}/runs/{run}/{CLEANED}")
+        write_csv(table.select(*CLEANED_COLUMNS), run_path(root, run, CLEANED))
     else:
         write_table(table.select(*CLEANED_COLUMNS), root, run, CLEANED, fmt=fmt)
     if log is not None:
@@ -58,13 +59,8 @@ def write_cleaned(table: DataFrame, root: str, log: DataFrame | None = None, fmt
 def read_cleaned(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
     """The latest committed cleaned table, with its declared types, or None."""
     if fmt == "csv":
-        table = read_latest(spark, root, CLEANED, fmt="csv", schema=CLEANED_SCHEMA)
-        if table is None:
-            return None
-        run_reader = spark.read.schema(CLEANED_SCHEMA).options(**CSV_OPTIONS)
-        from connscope.sources.published import latest_run, run_path
-
-        return run_reader.csv(run_path(root, latest_run(spark, root), CLEANED))
+        run = latest_run(spark, root)
+        return None if run is None else read_csv(spark, run_path(root, run, CLEANED), StructType.fromDDL(CLEANED_SCHEMA))
     table = read_latest(spark, root, CLEANED, fmt=fmt)
     return None if table is None else table.select(*CLEANED_COLUMNS)
 

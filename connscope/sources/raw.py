@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from connscope.functions import sql_text as sql
 from connscope.schema import BATCH_ID, FEATURE_COLUMNS, REC_ID
 
 
@@ -30,12 +32,45 @@ def check_columns(df: DataFrame, labeled: bool, table: str) -> DataFrame:
     return df
 
 
+# What Spark reads for a column that a Parquet file of the input doesn't have.
+ABSENT = "\x00absent from this file\x00"
+
+
+def mark_absent(schema: StructType, labeled: bool) -> StructType:
+    """The schema, with required text columns read as ABSENT from files that lack them."""
+    default = {"EXISTS_DEFAULT": sql.string_literal(ABSENT), "CURRENT_DEFAULT": sql.string_literal(ABSENT)}
+    required = set(required_columns(labeled))
+    return StructType([
+        StructField(f.name, f.dataType, f.nullable, {**f.metadata, **default})
+        if f.name in required and isinstance(f.dataType, StringType) else f
+        for f in schema
+    ])
+
+
+def refuse_absent(df: DataFrame, labeled: bool, table: str) -> DataFrame:
+    """Fail the job at the first row of a file that lacks a required column.
+
+    The schema comes from one file. This check costs no further pass over the others: it runs
+    in whatever job reads them, which then fails before its output is committed.
+    """
+    required = set(required_columns(labeled))
+    absent = sql.string_literal(ABSENT)
+
+    def checked(name: str) -> str:
+        error = sql.string_literal(str(MissingColumnError(f"a file of the {table}", name)))
+        return f"CASE WHEN {sql.ident(name)} = {absent} THEN raise_error({error}) ELSE {sql.ident(name)} END AS {sql.ident(name)}"
+
+    texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
+    return df.selectExpr(*[checked(c) if c in required & texts else sql.ident(c) for c in df.columns])
+
+
 def read_raw(spark: SparkSession, path: str, labeled: bool, fmt: str = "parquet") -> DataFrame:
     """Read one raw table and bind its columns by name.
 
     CSV files are read with a header and every column as text, so that a file whose
     columns come in another order still binds correctly.
     """
+    table = "labeled input" if labeled else "unlabeled input"
     if fmt == "csv":
         from connscope.sources.cleaned import CSV_OPTIONS
 
@@ -43,10 +78,12 @@ def read_raw(spark: SparkSession, path: str, labeled: bool, fmt: str = "parquet"
         df = df.withColumn(REC_ID, F.col(REC_ID).cast("bigint"))
         if BATCH_ID in df.columns:
             df = df.withColumn(BATCH_ID, F.col(BATCH_ID).cast("bigint"))
-    else:
-        df = spark.read.format(fmt).load(path)
-    table = "labeled input" if labeled else "unlabeled input"
-    return check_columns(df, labeled, table)
+        return check_columns(df, labeled, table)
+    df = spark.read.format(fmt).load(path)
+    check_columns(df, labeled, table)
+    if fmt != "parquet":
+        return df
+    return refuse_absent(spark.read.schema(mark_absent(df.schema, labeled)).parquet(path), labeled, table)
 
 
 def read_labeled(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
