@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.llm.components import connected_components
+from connscope.llm.row_filter import matching, without
 from connscope.llm.text import LOWER, map_bytes, mixed, staged, text_slices, word_hashes, words
 
 SHINGLE = 5
@@ -159,7 +160,7 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _family_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """Full shingle sets of the classes in members (doc_id, set_key, family): one row per class at least."""
+    """Full shingle sets of the classes in members (doc_id, text_key, set_key, family): one row per class at least."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,9 +171,8 @@ def _family_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
                 rows = part.select(["set_key", "family", "n_blocks"]).filter(pa.array(right, pa.bool_()))
                 yield pa.RecordBatch.from_arrays([*rows.columns, held], ["set_key", "family", "n_blocks", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    ids = members.withColumnRenamed("doc_id", "_id").hint("shuffle_hash")
-    joined = texts.join(ids, F.col("doc_id").eqNullSafe(F.col("_id"))).select("text", "set_key", "family", "n_blocks")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    joined = matching(texts, ["doc_id", "text_key"], members).select("text", "set_key", "family", "n_blocks")
     return joined.mapInArrow(sets, "set_key long, family long, n_blocks int, shingles binary")
 
 
@@ -207,7 +207,9 @@ def _grouped(docs: DataFrame) -> DataFrame:
     """The duplicate groups with text_key, the hash of the text, and root, which tells groups apart without ids."""
     rows = staged(_sketched(docs), "sketches")
     classes = rows.where("set_key is not null").groupBy("set_key")
-    classes = staged(classes.agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
+    first = F.min_by("text_key", F.struct(F.col("doc_id").isNull(), "doc_id"))
+    classes = classes.agg(F.min("doc_id").alias("doc_id"), first.alias("text_key"), F.first("bands").alias("bands"))
+    classes = staged(classes, "classes")
     banded = classes.select("set_key", F.explode("bands").alias("band"))
     hubs = banded.groupBy("band").agg(F.min("set_key").alias("hub"), F.count("*").alias("n")).where("n > 1")
     # members of a group share most hubs: linking these to each member's smallest keeps the edges few
@@ -216,8 +218,8 @@ def _grouped(docs: DataFrame) -> DataFrame:
     edges = met.select(F.explode(ends).alias("a"), F.element_at("hubs", 1).alias("b")).where("a <> b").distinct()
     families = connected_components(edges)
     sizes = families.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
-    members = families.join(sizes, "root").join(classes.select("set_key", "doc_id"), F.col("node") == F.col("set_key"))
-    members = staged(members.select("doc_id", "set_key", F.col("root").alias("family"), "n_blocks"), "family-members")
+    members = families.join(sizes, "root").join(classes.select("set_key", "doc_id", "text_key"), F.col("node") == F.col("set_key"))
+    members = staged(members.select("doc_id", "text_key", "set_key", F.col("root").alias("family"), "n_blocks"), "family-members")
     groups = connected_components(_links(staged(_family_sets(docs, members), "family-sets")))
 
     named = classes.select("set_key", "doc_id").join(groups, F.col("set_key") == F.col("node"), "left")
@@ -242,8 +244,8 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
     if repeated:
         texts = groups.where("kept").groupBy("doc_id", "root").agg(F.array_sort(F.collect_set("text_key")).alias("texts"))
         dropped = dropped.union(texts.select("doc_id", F.explode(F.slice("texts", 2, F.size("texts")))))
-    dropped = staged(dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "dropped-rows")
-    left = docs.join(dropped, (docs["doc_id"] == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left_anti")
+    dropped = staged(dropped.select("doc_id", F.col("text_key").alias("_text_key")).distinct(), "dropped-rows")
+    left = without(docs.withColumn("_text_key", F.xxhash64("text")), ["doc_id", "_text_key"], dropped).drop("_text_key")
     if not repeated:
         return left
     once = left.where("doc_id is not null").withColumn("_key", F.xxhash64("text")).dropDuplicates(["doc_id", "_key"]).drop("_key")

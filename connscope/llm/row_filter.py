@@ -20,7 +20,8 @@ def _marked(rows: DataFrame, keys: list[str], wanted: DataFrame) -> DataFrame:
     words = 1 << min(needed.bit_length(), MOST_WORDS.bit_length() - 1)
     place = F.xxhash64(*keys)
     word: Column = F.pmod(F.shiftright(place, 6), F.lit(words))
-    bits = wanted.select(word.alias("_word"), place.alias("_place"))
+    same_types = wanted.select(*[F.col(k).cast(rows.schema[k].dataType).alias(k) for k in keys])
+    bits = same_types.select(word.alias("_word"), place.alias("_place"))
     bit = "shiftleft(1L, CAST(_place & 63 AS INT))"
     bits = bits.groupBy("_word").agg(F.expr(f"bit_or({bit})").alias("_bits"))
     found = rows.withColumns({"_place": place, "_word": word}).join(F.broadcast(bits), "_word", "left")
