@@ -87,6 +87,15 @@ def row_missing_cells() -> Column:
     return F.expr(" + ".join(f"CAST({sql.ident(c)} IS NULL AS INT)" for c in RECORD_COLUMNS))
 
 
+RECORD_KEY = "_key"
+
+
+def record_key() -> Column:
+    """128 bits that tell records apart as landed: equal on all 42 columns, missing cells equal each other."""
+    cells = [f"coalesce({sql.ident(c)}, '')" for c in RECORD_COLUMNS]  # '' is a missing cell too
+    return F.expr(f"named_struct('a', xxhash64({', '.join(cells)}), 'b', xxhash64('b', {', '.join(reversed(cells))}))")
+
+
 def normalize_categoricals(df: DataFrame) -> DataFrame:
     """Trim Unicode white space and lowercase protocol_type, service, flag and class."""
     return df.selectExpr(

@@ -38,7 +38,9 @@ from connscope.operators.capping import (
 from connscope.operators.cleaning import (
     coerce_numeric,
     deduplicate,
+    RECORD_KEY,
     normalize_categoricals,
+    record_key,
     row_missing_cells,
     tag_and_combine,
 )
@@ -98,17 +100,19 @@ class CleanedRun:
 
 
 
-def _partitions_for(spark: SparkSession, rows: int) -> int:
+def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(default_partitions(spark), math.ceil(rows / ROWS_PER_PARTITION))
 
 
-def stage_records(labeled: DataFrame, unlabeled: DataFrame, num_partitions: int) -> DataFrame:
+def stage_records(labeled: DataFrame, unlabeled: DataFrame, num_partitions: int, with_keys: bool = False) -> DataFrame:
     """Deduplicated records in file order with (_part, _pos) tags, normalized text,
     parsed numbers and the per-row count of missing raw cells."""
     deduped = deduplicate(tag_and_combine(labeled, unlabeled))
-    tagged = tag_positions(deduped, ORDER_KEY, num_partitions)
-    typed = coerce_numeric(normalize_categoricals(tagged.withColumn("_missing", row_missing_cells())))
-    return typed.select(PART, POS, REC_ID, SOURCE_RANK, *RECORD_COLUMNS, "_missing")
+    tagged = tag_positions(deduped, ORDER_KEY, num_partitions).withColumn("_missing", row_missing_cells())
+    if with_keys:
+        tagged = tagged.withColumn(RECORD_KEY, record_key())
+    typed = coerce_numeric(normalize_categoricals(tagged))
+    return typed.select(PART, POS, REC_ID, SOURCE_RANK, *RECORD_COLUMNS, "_missing", *([RECORD_KEY] if with_keys else []))
 
 
 def build_cleaned(
@@ -117,23 +121,28 @@ def build_cleaned(
     unlabeled: DataFrame,
     policy: str = CAP_ALL,
     num_partitions: int | None = None,
+    with_keys: bool = False,
 ) -> CleanedRun:
-    """Run the whole preparation and return T, read back from the shared work folder."""
+    """Run the whole preparation and return T, read back from the shared work folder.
+
+    ``with_keys`` keeps a hash of each record as landed, by which later lines can be
+    recognized as repeats."""
     rows_before = labeled.select(F.lit(1).alias("one")).unionByName(unlabeled.select(F.lit(1).alias("one"))).count()
-    parts = num_partitions or _partitions_for(spark, rows_before)
+    parts = num_partitions or partitions_for(spark, rows_before)
+    staged_path, counts_path = new_work_path(spark, "staged"), new_work_path(spark, "value-counts")
+    stage_records(labeled, unlabeled, parts, with_keys).write.parquet(staged_path)
+    value_counts(spark.read.parquet(staged_path), NUMERIC_COLUMNS).write.parquet(counts_path)
+    return finish_cleaned(spark, staged_path, counts_path, rows_before, policy)
 
-    staged_path = new_work_path(spark, "staged")
-    stage_records(labeled, unlabeled, parts).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
 
+def finish_cleaned(spark: SparkSession, staged_path: str, counts_path: str, rows_before: int, policy: str = CAP_ALL) -> CleanedRun:
+    """Fit, cap, score and index staged records, given the counts of their numeric values."""
+    staged, counts = spark.read.parquet(staged_path), spark.read.parquet(counts_path)
     totals = staged.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("_missing"), F.lit(0)).alias("m")).first()
-    counts_path = new_work_path(spark, "value-counts")
-    value_counts(staged, NUMERIC_COLUMNS).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
     fences = collect_fences(bounds_from_counts(counts), NUMERIC_COLUMNS)
     outliers = {r["column"]: int(r["outliers"]) for r in outliers_from_counts(counts, fences).collect()}
 
-    capped = cap_outliers(staged.drop("_missing"), fences, policy).withColumn("total_traffic", total_traffic())
+    capped = cap_outliers(staged.drop("_missing", RECORD_KEY), fences, policy).withColumn("total_traffic", total_traffic())
     cuts = quantile_lookup(exact_quantiles(capped.select("total_traffic"), ["total_traffic"], TRAFFIC_CUT_PROBS))
     c33 = cuts.get(("total_traffic", TRAFFIC_CUT_PROBS[0]), 0.0)
     c66 = cuts.get(("total_traffic", TRAFFIC_CUT_PROBS[1]), 0.0)
@@ -357,9 +366,14 @@ QUALITY_LOG_NAME = QUALITY_LOG
 
 def prepare_connections_job(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
     """The batch preparation over a landing folder, published below ``output_root``
-    (by default a new folder in the shared work area)."""
-    root = output_root or default_output_root(spark, folder)
-    return publish_run(spark, cleaned_run(spark, folder), root)
+    (by default a new folder in the shared work area).
+
+    It always prepares anew; what it made is recorded, so that dashboards and reports reuse it."""
+    run = build_cleaned(spark, *read_connections(spark, folder))
+    signature = _input_signature(spark, folder)
+    save_run(spark, run, _record_root(spark, signature, CAP_ALL))
+    _RUNS[(spark.sparkContext.applicationId, signature, CAP_ALL)] = run
+    return publish_run(spark, run, output_root or default_output_root(spark, folder))
 
 
 _OUTPUT_ROOTS: dict[tuple, str] = {}

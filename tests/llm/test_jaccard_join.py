@@ -64,6 +64,8 @@ def test_filtered_joins(spark):
     rows = spark.createDataFrame([(i if i % 7 else None, f"t{i}") for i in range(200)], "k long, text string")
     some = spark.createDataFrame([(3, "a"), (None, "b"), (500, "c")], "k long, more string")
     assert {tuple(r) for r in row_filter.matching(rows, ["k"], some).collect()} == {(3, "t3", "a")} | {(None, f"t{i}", "b") for i in range(0, 200, 7)}
+    narrow = rows.select(rows.k.cast("int"), "text")
+    assert row_filter.matching(narrow, ["k"], some).count() == 30
     left = row_filter.without(rows, ["k"], some)
     assert left.columns == rows.columns
     assert {r.text for r in left.collect()} == {f"t{i}" for i in range(200) if i % 7 and i != 3}
