@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from connscope.functions import sql_text as sql
-from connscope.functions.numeric import NUMBER_PATTERN
 from connscope.functions.text import strip_white_space
 from connscope.schema import (
     CATEGORICAL_COLUMNS,
@@ -149,5 +148,4 @@ __all__ = [
     "coerce_numeric",
     "invalid_numeric_cells",
     "strip_white_space",
-    "NUMBER_PATTERN",
 ]

@@ -110,16 +110,24 @@ def approx_accuracy(rank_error: float) -> int:
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], rank_error: float) -> DataFrame:
-    """(column, p, value) from mergeable quantile sketches; every returned value is an
-    actual data value whose rank is within rank_error of p."""
+    """(column, p, value) from mergeable quantile sketches.
+
+    A value lies between the two neighbors of its position, as with exact quantiles; each of
+    the two is an actual data value whose rank is within rank_error. Small inputs thus get
+    exact quantiles.
+    """
     acc = approx_accuracy(rank_error)
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    aggs = [F.percentile_approx(F.col(c).cast("double"), prob_array, acc).alias(c) for c in columns]
-    wide = df.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("values")) for c in columns])
-    return (
-        wide.select(F.inline(rows))
-        .select("column", F.posexplode("values").alias("i", "value"))
-        .select("column", F.element_at(prob_array, F.col("i") + 1).alias("p"), "value")
-        .where(F.col("value").isNotNull())
-    )
+    held = df.agg(*[F.count_if(~F.isnan(F.col(c).cast("double"))).alias(c) for c in columns]).first()
+    aggs, parts = [], []
+    for c in (c for c in columns if held[c]):
+        n = held[c]
+        positions = [p * (n - 1) for p in probs]
+        ranks = [(k + 0.5) / n for h in positions for k in (math.floor(h), math.ceil(h))]
+        aggs.append(F.percentile_approx(F.nullif(F.col(c).cast("double"), F.lit(float("nan"))), F.array(*map(F.lit, ranks)), acc).alias(c))
+        for i, (p, h) in enumerate(zip(probs, positions, strict=True)):
+            low, high = F.col(c)[2 * i], F.col(c)[2 * i + 1]
+            value = low + (high - low) * F.lit(h - math.floor(h))
+            parts.append(F.struct(F.lit(c).alias("column"), F.lit(float(p)).alias("p"), value.alias("value")))
+    if not aggs:
+        return df.sparkSession.createDataFrame([], "column string, p double, value double")
+    return df.agg(*aggs).select(F.inline(F.array(*parts)))

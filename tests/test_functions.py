@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from connscope.functions.numeric import parse_double_trimmed, parse_integer_trimmed
-from connscope.functions.text import missing_to_null, normalize_category, strip_white_space
+from connscope.functions import sql_text as sql
+from connscope.functions.text import missing_to_null, normalize_category
 from connscope.functions.rounding import ratio_half_even, ratio_half_up
 
 
@@ -13,14 +13,14 @@ def _column(spark, values, expr):
 def test_integer_parsing(spark):
     values = ["3.7", "-3.7", "x", None, "1e3", "5e-1", ".5", "+7", "1.", "12345678901234567890",
               "9223372036854775807", "inf", "NaN", "1,024", "12abc", "?", "-", "1d", "0x1A", "1e400", "", "-.5"]
-    got = _column(spark, values, lambda c: parse_integer_trimmed(strip_white_space(c)))
+    got = _sql_column(spark, values, sql.parsed_integer)
     assert got == [3, -3, None, None, 1000, 0, 0, 7, 1, None,
                    9223372036854775807, None, None, None, None, None, None, None, None, None, None, 0]
 
 
 def test_double_parsing(spark):
     values = [" 0.25 ", "\t0\n", "1.5", "-0.1", "5e-1", "NaN", "inf", "0,25", "1e400", " 0.5 "]
-    got = _column(spark, values, lambda c: parse_double_trimmed(strip_white_space(c)))
+    got = _sql_column(spark, values, sql.parsed_double)
     assert got == [0.25, 0.0, 1.5, -0.1, 0.5, None, None, None, None, 0.5]
 
 
@@ -51,22 +51,19 @@ def test_rounding_modes(spark):
 
 
 def _sql_column(spark, values, builder):
-    from connscope.functions import sql_text as sql
-
     df = spark.createDataFrame([(v,) for v in values], "t string")
     return [r[0] for r in df.selectExpr(builder("t")).collect()]
 
 
-def test_sql_text_rules_match_column_rules(spark):
-    from connscope.functions import sql_text as sql
-
+def test_rules_as_sql_text(spark):
     values = ["3.7", "-3.7", "x", None, "1e3", "5e-1", ".5", "+7", "1.", "12345678901234567890",
               "9223372036854775807", "inf", "NaN", "1,024", "12abc", "?", "-", "1d", "0x1A", "1e400", "",
               "-.5", " 3 ", "\t0\n", " 0.25", "1.5", "-0.1", "0,25", "1e-3", "2.5E2", "\u00a07\u3000"]
-    ints = _column(spark, values, lambda c: parse_integer_trimmed(strip_white_space(c)))
-    doubles = _column(spark, values, lambda c: parse_double_trimmed(strip_white_space(c)))
-    assert _sql_column(spark, values, sql.parsed_integer) == ints
-    assert _sql_column(spark, values, sql.parsed_double) == doubles
+    assert _sql_column(spark, values, sql.parsed_integer) == [
+        3, -3, None, None, 1000, 0, 0, 7, 1, None, 2**63 - 1, *[None] * 10, 0, 3, 0, 0, 1, 0, None, 0, 250, 7]
+    assert _sql_column(spark, values, sql.parsed_double) == [
+        3.7, -3.7, None, None, 1000, 0.5, 0.5, 7, 1, 12345678901234567890.0, float(2**63 - 1), *[None] * 10,
+        -0.5, 3, 0, 0.25, 1.5, -0.1, None, 0.001, 250, 7]
     cats = ["  TCP ", "Http\t", None, "\u00a0x\u2003", "ICMP"]
     assert _sql_column(spark, cats, sql.normalized) == _column(spark, cats, normalize_category)
     tokens = ["NA", "", "null", "0", " NA"]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from connscope.operators.capping import cap_outliers, collect_fences, iqr_bounds, outlier_counts, approx_iqr_bounds
-from connscope.operators.quantiles import exact_quantiles
+from connscope.operators.quantiles import approx_quantiles, exact_quantiles
 
 
 def _fences(spark, values):
@@ -67,3 +67,10 @@ def test_approximate_fences_within_rank_error(spark):
 def test_empty_column_has_no_quantile(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(df, ["x"], (0.5,)).count() == 0
+
+
+def test_approximate_quantiles_of_few_values_are_exact(spark):
+    df = spark.createDataFrame([(float(i * i), None if i else 3.0) for i in range(10)], "a double, b double")
+    got = {(r["column"], r["p"]): r["value"] for r in approx_quantiles(df, ["a", "b"], (0.25, 0.75), 0.001).collect()}
+    assert got == {("a", 0.25): 5.25, ("a", 0.75): 45.75, ("b", 0.25): 3.0, ("b", 0.75): 3.0}
+    assert approx_quantiles(df.where("false"), ["a"], (0.5,), 0.001).collect() == []
