@@ -163,7 +163,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, selection: Selection | N
     """Every card, chart and table of the four pages for one selection, in long form:
     (page, widget, row) with each result row as JSON.
 
-    Cards, counts and matrices come from the stored rollup, a few thousand rows. What needs
+    Cards, counts and matrices come from the stored rollup, far fewer rows. What needs
     single values (histograms, samples, the trend, correlations) reads the selection itself.
     """
     s = selected(spark, folder, selection)
