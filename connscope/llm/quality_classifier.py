@@ -2,7 +2,7 @@
 
 Every word and every word shape (capitals, trailing signs) has a fixed random index
 vector, chosen by its hash. A word's vector is its index vector plus those of its
-neighbors in a sample of texts, so words used alike get vectors alike. A document is the
+neighbors in all texts, so words used alike get vectors alike. A document is the
 mean of its words' vectors and of their shapes, with two figures on how much neighboring
 words repeat. A network of two layers, fitted with numpy on a bounded sample, turns this
 into a probability, and one temperature, fitted on documents that the network hasn't
@@ -26,7 +26,6 @@ PER_CLASS = 6_000
 SIZE = 32
 ROWS = 1 << 14
 HIDDEN = 24
-CONTEXT_PARTS = 8
 SIGNS = "!?#*$%&|<>.,;:-"
 
 
@@ -44,24 +43,36 @@ def _rows(distinct: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return rows.astype(np.int64), shape_rows.astype(np.int64)
 
 
-def context_vectors(sample: DataFrame) -> np.ndarray:
-    """Word vectors: own index vector plus the normalized sum of the neighbors' in the sample."""
+def context_vectors(docs: DataFrame) -> np.ndarray:
+    """Word vectors: own index vector plus the normalized sum of the neighbors' in all texts of docs.
+
+    Each task adds up its own texts, and Spark adds the tasks' sums, one row for each of the
+    ROWS vectors. The sums are whole numbers, so their order doesn't matter.
+    """
     index = index_vectors()
+    padded = np.concatenate([index, np.zeros((1, SIZE), np.float32)])  # the last row: no neighbor
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((ROWS, SIZE), np.float32)
+        total = np.zeros((ROWS, SIZE))
         for batch in batches:
             for part in text_slices(batch):
                 split = words(part.column("text"))
                 rows = _rows(split.distinct)[0][split.codes]
-                for this, other in ((rows[1:], rows[:-1]), (rows[:-1], rows[1:])):
-                    near = index[other]
-                    for axis in range(SIZE):
-                        total[:, axis] += np.bincount(this, near[:, axis], ROWS)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-    parts = sample.select("text").repartition(CONTEXT_PARTS).mapInArrow(gather, "total binary").toLocalIterator()
-    total = sum((np.frombuffer(r["total"], np.float32).reshape(ROWS, SIZE) for r in parts), np.zeros((ROWS, SIZE), np.float32))
+                bounds = split.bounds[1:-1]
+                before, after = np.append(ROWS, rows)[: len(rows)], np.append(rows, ROWS)[1:]
+                before[bounds[bounds < len(rows)]] = ROWS
+                after[bounds[bounds > 0] - 1] = ROWS
+                near = padded[before] + padded[after]
+                for axis in range(SIZE):
+                    total[:, axis] += np.bincount(rows, near[:, axis], ROWS)
+        used = np.flatnonzero(total.any(1))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T.astype(np.int64))], ["row", *axes])
+
+    axes = [f"x{i}" for i in range(SIZE)]
+    parts = docs.select("text").mapInArrow(gather, "row long, " + ", ".join(f"{x} long" for x in axes))
+    sums = parts.groupBy("row").agg(*[F.sum(x).alias(x) for x in axes]).toPandas()  # at most ROWS rows
+    total = np.zeros((ROWS, SIZE), np.float32)
+    total[sums["row"].to_numpy(np.int64)] = sums[axes].to_numpy(np.float32)
     return index + total / (np.linalg.norm(total, axis=1, keepdims=True) + 1)
 
 
@@ -142,9 +153,10 @@ def fit_network(x: np.ndarray, y: np.ndarray, weight: np.ndarray, epochs: int =
 def score_quality(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """doc_id and score (0 to 1) of every row, from a model fitted to the labelled sample.
 
+    The word vectors come from all of docs, the network and its temperature from the sample.
     Null and empty texts are scored as texts without words. An empty sample gives 0.5.
     """
-    vectors, index = context_vectors(sample), index_vectors()
+    vectors, index = context_vectors(docs), index_vectors()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

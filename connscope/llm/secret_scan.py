@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connscope.llm.text import LOWER, map_bytes, staged, text_slices
+from connscope.llm.text import LOWER, Spans, map_bytes, staged, text_slices
 
 REACH = 300
 
@@ -63,22 +64,22 @@ def parts(text: str, low: str, base: list[tuple[int, int, int, str]]) -> list[di
     if not any(c in low for c in COMPLEMENTS):
         return []
     found = [("identifier" if kind == "access" else "secret", kind, False, a, b) for a, _, b, kind in base]
-    free = lambda a, b: all(b <= s or e <= a for s, _, e, _ in base)
-    found += [("identifier", "linked_id", True, *m.span(1)) for m in IDENTIFIER.finditer(text) if free(*m.span(1))]
+    plain = Spans([(a, b) for a, _, b, _ in base])
+    found += [("identifier", "linked_id", True, *m.span(1)) for m in IDENTIFIER.finditer(text) if not plain.touch(*m.span(1))]
     found += [("endpoint", "endpoint", False, *m.span()) for m in ENDPOINT.finditer(text)]
     if not found:
         return []
-    taken = [(a, b) for _, _, _, a, b in found]
+    taken = Spans([(a, b) for _, _, _, a, b in found])
     found += [
         ("secret", "linked_secret", True, *m.span())
         for m in RANDOM.finditer(text)
-        if looks_random(m[0]) and all(m.end() <= a or b <= m.start() for a, b in taken)
+        if looks_random(m[0]) and not taken.touch(*m.span())
     ]
     if len({role for role, *_ in found}) < 2 or not any(weak for _, _, weak, *_ in found):
         return []
     breaks = [m.start() for m in re.finditer(r"\n\s*\n", text)]
     names = ("role", "kind", "weak", "start", "end", "scope")
-    return [dict(zip(names, (*p, sum(b < p[3] for b in breaks)), strict=True)) for p in found]
+    return [dict(zip(names, (*p, bisect_left(breaks, p[3])), strict=True)) for p in found]
 
 
 def link_parts(found: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ ordered. Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,15 +25,18 @@ MOST_EPOCHS = 2
 SEED = 17
 RANGES = 1 << 12
 LONG_CHARS = 2_000
-#: Weights by domain and by language; nodes that aren't named have weight 1.
-DOMAIN_WEIGHTS = {"long": 3.0, "short": 2.0}
-LANGUAGE_WEIGHTS = {"en": 6.0, "de": 2.0, "fr": 2.0, "es": 2.0}
 LEVELS = ["domain", "lang", "source"]
+#: Target weights by level of the tree; nodes that aren't named have weight 1.
+WEIGHTS = {
+    "domain": {"long": 3.0, "short": 2.0},
+    "lang": {"en": 6.0, "de": 2.0, "fr": 2.0, "es": 2.0},
+    "source": {"src0": 3.0, "src1": 2.0, "src2": 2.0, "src3": 0.5},
+}
 
 
-def _weight(column: str, weights: dict[str, float]) -> Column:
+def _weight(column: str, weights: Mapping[str, Mapping[str, float]]) -> Column:
     out = F.lit(1.0)
-    for value, weight in weights.items():
+    for value, weight in weights.get(column, {}).items():
         out = F.when(F.col(column) == value, weight).otherwise(out)
     return out
 
@@ -56,21 +61,25 @@ def share_out(nodes: DataFrame, parents: list[str]) -> DataFrame:
     return nodes.withColumn("budget", budget).drop("_left", "_weights", "_level", "_open", "parent_budget")
 
 
-def leaf_budgets(leaves: DataFrame, share: float, most_epochs: int) -> DataFrame:
+def leaf_budgets(leaves: DataFrame, share: float, most_epochs: int, weights: Mapping[str, Mapping[str, float]] = WEIGHTS) -> DataFrame:
     """Budget of each leaf (domain, lang, source, tokens). The total is this share of all tokens."""
-    tree = leaves.withColumns({"room": F.col("tokens") * float(most_epochs), "weight": F.lit(1.0)})
+    tree = leaves.withColumns({"room": F.col("tokens") * float(most_epochs), "weight": _weight("source", weights)})
     top = tree.groupBy("domain").agg(F.sum("room").alias("room"), (F.sum("tokens") * share).alias("tokens"))
     total = Window.partitionBy(F.lit(0))  # as many rows as there are domains
-    top = top.withColumns({"parent_budget": F.sum("tokens").over(total), "weight": _weight("domain", DOMAIN_WEIGHTS), "_all": F.lit(0)})
+    top = top.withColumns({"parent_budget": F.sum("tokens").over(total), "weight": _weight("domain", weights), "_all": F.lit(0)})
     domains = share_out(top.drop("tokens"), ["_all"]).select("domain", F.col("budget").alias("parent_budget"))
-    langs = tree.groupBy("domain", "lang").agg(F.sum("room").alias("room")).withColumn("weight", _weight("lang", LANGUAGE_WEIGHTS))
+    langs = tree.groupBy("domain", "lang").agg(F.sum("room").alias("room")).withColumn("weight", _weight("lang", weights))
     langs = share_out(langs.join(domains, "domain"), ["domain"]).select("domain", "lang", F.col("budget").alias("parent_budget"))
     return share_out(tree.join(langs, ["domain", "lang"]), ["domain", "lang"]).select(*LEVELS, "tokens", "budget")
 
 
-def mix(docs: DataFrame, share: float = 1.0, most_epochs: int = MOST_EPOCHS, seed: int = SEED) -> DataFrame:
+def mix(
+    docs: DataFrame, share: float = 1.0, most_epochs: int = MOST_EPOCHS, seed: int = SEED, weights: Mapping[str, Mapping[str, float]] = WEIGHTS
+) -> DataFrame:
     """The chosen rows of docs with their columns, and a struct ``_mix`` (tree nodes, tokens, epoch).
 
+    weights holds positive target weights by level (domain, lang, source) and node.
+
     A row chosen in several epochs occurs as often. Tokens are counted as words. Null
     nodes count as the node "". Null and empty texts have no tokens and are taken along
     in every epoch that a leaf completes, and in the last as their place in its order
@@ -85,7 +94,7 @@ def mix(docs: DataFrame, share: float = 1.0, most_epochs: int = MOST_EPOCHS, see
         F.xxhash64("doc_id", "text").alias("_id"),
     )
     light = staged(rows.drop("_row"), "mixing-sizes")
-    budgets = staged(leaf_budgets(light.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), share, most_epochs), "mixing-budgets")
+    budgets = staged(leaf_budgets(light.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), share, most_epochs, weights), "mixing-budgets")
     whole = F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens") + 1e-9)).otherwise(1).cast("int")
     budgets = budgets.withColumn("whole", whole).withColumn("rest", F.col("budget") - F.col("whole") * F.col("tokens"))
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -91,3 +92,20 @@ def word_hashes(distinct: pa.StringArray) -> np.ndarray:
     import pandas as pd
 
     return pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False) if len(distinct) else np.empty(0, np.uint64)
+
+
+class Spans:
+    """Stretches [start, end) of a text, asked in logarithmic time whether they touch or hold another."""
+
+    def __init__(self, spans: list[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts = [a for a, _ in spans]
+        self.reach = [0, *accumulate((b for _, b in spans), max)]  # furthest end among the first i
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether one of them overlaps [start, end)."""
+        return self.reach[bisect_right(self.starts, end - 1)] > start
+
+    def hold(self, start: int, end: int) -> bool:
+        """Whether [start, end) lies inside one of them."""
+        return self.reach[bisect_right(self.starts, start)] >= end

@@ -2,8 +2,8 @@
 
 Texts are folded first: case, look-alike letters of other scripts and digits written for
 letters ("1d10t") all map to plain letters, and punctuation to blanks. The lexicon is
-learned from labelled documents: beginnings of words that toxic documents use far more
-often than others, each weighted by its log odds. Hits inside an exception phrase don't
+learned from labelled documents: beginnings of words, and whole short words, that toxic
+documents use far more often than others, each weighted by its log odds. Hits inside an exception phrase don't
 count. The weight of the remaining hits, damped by the text's length, becomes a
 probability by a logistic curve fitted to the same documents.
 """
@@ -21,12 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.llm.labelled import fold, labelled_sample
-from connscope.llm.text import map_bytes, staged, text_slices
+from connscope.llm.text import Spans, map_bytes, staged, text_slices
 
 PER_CLASS = 6_000
 LEAST_DOCS = 5
 LEAST_LOG_ODDS = 3.0
-MOST_ENTRIES = 50_000
 STEMS = range(4, 11)
 
 #: Letters of other scripts that look like Latin ones, and the letters they look like.
@@ -70,8 +69,8 @@ def _raw_scores(batches: Iterator[pa.RecordBatch], weights: dict[str, float], ex
             out = []
             for text in folded(part.column("text")):
                 hits = [(end - size + 1, end, w) for end, (size, w) in automaton.iter(text)]
-                spared = [(a, b) for a, b, w in hits if w == 0.0]
-                total = sum(w for a, b, w in hits if w and not any(s <= a and b <= e for s, e in spared))
+                spared = Spans([(a, b) for a, b, w in hits if w == 0.0])
+                total = sum(w for a, b, w in hits if w and not spared.hold(a, b))
                 out.append(total / math.log2(4 + text.count(" ")))
             yield part, np.array(out)
 
@@ -79,6 +78,8 @@ def _raw_scores(batches: Iterator[pa.RecordBatch], weights: dict[str, float], ex
 def learn_stems(sample: DataFrame) -> dict[str, float]:
     """Weights of the word beginnings that mark toxic documents of the sample.
 
+    Words too short for a beginning count whole, with the blank that follows them.
+
     Of nested beginnings the shortest that qualifies is kept, so it also covers
     inflected forms that the sample doesn't hold.
     """
@@ -87,7 +88,8 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
         found: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
         for batch in batches:
             for text, label in zip(folded(batch.column("text")), batch.column("label").to_pylist(), strict=True):
-                found[label].update({w[:k] for w in set(text.split()) for k in STEMS if len(w) >= k} | {""})
+                once = set(text.split())
+                found[label].update({w[:k] for w in once for k in STEMS if len(w) >= k} | {f"{w} " for w in once if len(w) < STEMS[0]} | {""})
         stems = [*(found[0].keys() | found[1].keys())]
         if stems:
             yield pa.RecordBatch.from_pydict({"stem": stems, "clean": [found[0][s] for s in stems], "toxic": [found[1][s] for s in stems]})
@@ -100,8 +102,7 @@ def learn_stems(sample: DataFrame) -> dict[str, float]:
     odds = F.log((F.col("toxic") + 0.5) / (whole["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (whole["clean"] + 1))
     marked = counts.where(F.col("toxic") >= LEAST_DOCS).withColumn("weight", odds).where(F.col("weight") >= LEAST_LOG_ODDS).where("stem != ''")
     kept: dict[str, float] = {}
-    rows = marked.orderBy(F.desc("toxic"), "stem").limit(MOST_ENTRIES).collect()
-    for row in sorted(rows, key=lambda r: (len(r["stem"]), r["stem"])):
+    for row in sorted(marked.collect(), key=lambda r: (len(r["stem"]), r["stem"])):
         if not any(row["stem"][:k] in kept for k in range(1, len(row["stem"]))):
             kept[row["stem"]] = row["weight"]
     return kept

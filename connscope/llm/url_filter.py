@@ -2,8 +2,8 @@
 
 A rule names a host and a path; it fits the host with all its subdomains, and every path
 that begins with the rule's. A URL is expanded into all expressions a fitting rule could
-have: each suffix of its host with each prefix of its path, of the lengths that rules
-use. Expressions and rules meet on four bytes of their SHA-256; the full digests confirm.
+have: each suffix of its host, up to as many labels as a rule has, with each prefix of its
+path of a length that rules use. Expressions and rules meet on four bytes of their SHA-256; the full digests confirm.
 Of all rules that fit, the longest wins, of equally long ones the one with the longer
 host, then a block.
 """
@@ -44,15 +44,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.translate("host", CAPITALS, SMALL).alias("_host"), F.col("path").alias("_path"), "verdict"
     )
     known = known.withColumn("digest", F.sha2(F.concat_ws("\n", "_host", "_path"), 256)).distinct()
-    lengths = known.agg(F.sort_array(F.collect_set(F.length("_path"))).alias("lengths"))  # at most the longest path's length
+    lengths = known.agg(  # one row, with at most as many lengths as the longest path has characters
+        F.sort_array(F.collect_set(F.length("_path"))).alias("lengths"), F.coalesce(F.max(F.size(F.split("_host", r"\.", -1))), F.lit(1)).alias("most_labels")
+    )
 
     urls = pages.select("page_id", F.coalesce("url", F.lit("")).alias("_url")).withColumn("row", F.monotonically_increasing_id())
     host, path = host_and_path(F.col("_url"))
     urls = urls.select("row", "page_id", host.alias("host"), path.alias("path")).join(F.broadcast(lengths))
-    labels = F.split("host", r"\.", -1)
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.sequence(F.lit(1), F.col("most_labels")), lambda n: F.call_function("substring_index", F.col("host"), F.lit("."), -n))
     prefixes = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.col("path").substr(F.lit(1), n))
-    tried = urls.withColumn("suffix", F.explode(suffixes)).withColumn("prefix", F.explode_outer(prefixes)).drop("lengths")
+    tried = urls.withColumn("suffix", F.explode(F.array_distinct(suffixes))).withColumn("prefix", F.explode_outer(prefixes)).drop("lengths", "most_labels")
     tried = tried.withColumn("sought", F.sha2(F.concat("suffix", F.lit("\n"), "prefix"), 256))
     tried = tried.withColumns({"short": F.substring("sought", 1, 8), "salt": F.pmod("row", F.lit(SALTS))})
 

@@ -93,6 +93,23 @@ def test_mixing_reaches_the_weights(spark):
     assert source_mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_source_weights(spark):
+    rows = [(i, "w " * 50, "en", f"s{i % 2}", 0) for i in range(1200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    mixed = source_mixing.mix(docs, share=0.5, weights={"source": {"s0": 4.0}})
+    tokens = {r["source"]: r["n"] for r in mixed.groupBy("source").agg(F.sum("_mix.n_tokens").alias("n")).collect()}
+    assert abs(tokens["s0"] - 24_000) <= 50 and abs(tokens["s1"] - 6_000) <= 50
+
+
+def test_hosts_of_many_labels(spark):
+    hosts = ["a." * 20_000 + "bad.test", "x.bad.test", "bad.test", "test", "notbad.test", "bad.test.", ""]
+    pages = spark.createDataFrame([(i, f"https://{h}/p") for i, h in enumerate(hosts)], "page_id long, url string")
+    rules = spark.createDataFrame([("bad.test", "/", "block")], "host string, path string, verdict string")
+    rows = url_filter.judge_urls(pages, rules).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {0, 1, 2} and len(rows) == len(hosts)
+    assert {r.verdict for r in url_filter.judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+
+
 def test_shortage_goes_to_siblings_first(spark):
     leaves = [("long", "en", "a", 100), ("long", "en", "b", 900), ("long", "de", "a", 1000), ("short", "en", "a", 2000)]
     df = spark.createDataFrame(leaves, "domain string, lang string, source string, tokens long")
