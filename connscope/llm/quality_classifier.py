@@ -26,6 +26,7 @@ PER_CLASS = 6_000
 SIZE = 32
 ROWS = 1 << 14
 HIDDEN = 24
+MOST_ADDED = 1 << 23  # words whose neighbors are added up at once, few enough for 26 bits
 SIGNS = "!?#*$%&|<>.,;:-"
 
 
@@ -35,12 +36,36 @@ def index_vectors() -> np.ndarray:
     return (draws == 0).astype(np.float32) - (draws == 1).astype(np.float32)
 
 
-def _rows(distinct: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows of the words and of their shapes."""
+def word_rows(distinct: pa.StringArray) -> np.ndarray:
+    """Table rows of the words."""
+    return (mixed(word_hashes(distinct)) % np.uint64(ROWS)).astype(np.int64)
+
+
+def word_shape_rows(distinct: pa.StringArray) -> np.ndarray:
+    """Table rows of the words' shapes."""
     shapes = [f"{w.isupper()}{w[-2:] if w[-1] in SIGNS else w[-1].isdigit()}{len(w) > 24}" for w in distinct.to_pylist()]
-    rows = mixed(word_hashes(distinct)) % np.uint64(ROWS)
-    shape_rows = mixed(word_hashes(pa.array(shapes, pa.string()))) % np.uint64(ROWS)
-    return rows.astype(np.int64), shape_rows.astype(np.int64)
+    return word_rows(pa.array(shapes, pa.string()))
+
+
+def neighbor_sums(rows: np.ndarray, starts: np.ndarray, index: np.ndarray) -> np.ndarray:
+    """Per table row, the sum of the index vectors beside its words; texts begin at starts and don't touch.
+
+    Two of the small whole numbers are added up in one double, 26 bits apart.
+    """
+    before, after = np.append(ROWS, rows)[: len(rows)], np.append(rows, ROWS)[1:]  # row ROWS: no neighbor
+    before[starts[starts < len(rows)]] = ROWS
+    after[starts[starts > 0] - 1] = ROWS
+    half, apart = SIZE // 2, 2.0**26
+    pairs = np.append(index[:, :half].astype(float) + index[:, half:] * apart, np.zeros((1, half)), 0).T.copy()
+    total = np.zeros((ROWS, SIZE))
+    for at in range(0, len(rows), MOST_ADDED):
+        some = slice(at, at + MOST_ADDED)
+        for i, pair in enumerate(pairs):
+            both = np.bincount(rows[some], pair[before[some]] + pair[after[some]], ROWS)
+            upper = np.rint(both / apart)
+            total[:, i] += both - upper * apart
+            total[:, half + i] += upper
+    return total
 
 
 def context_vectors(docs: DataFrame) -> np.ndarray:
@@ -50,21 +75,13 @@ def context_vectors(docs: DataFrame) -> np.ndarray:
     ROWS vectors. The sums are whole numbers, so their order doesn't matter.
     """
     index = index_vectors()
-    padded = np.concatenate([index, np.zeros((1, SIZE), np.float32)])  # the last row: no neighbor
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((ROWS, SIZE))
         for batch in batches:
             for part in text_slices(batch):
                 split = words(part.column("text"))
-                rows = _rows(split.distinct)[0][split.codes]
-                bounds = split.bounds[1:-1]
-                before, after = np.append(ROWS, rows)[: len(rows)], np.append(rows, ROWS)[1:]
-                before[bounds[bounds < len(rows)]] = ROWS
-                after[bounds[bounds > 0] - 1] = ROWS
-                near = padded[before] + padded[after]
-                for axis in range(SIZE):
-                    total[:, axis] += np.bincount(rows, near[:, axis], ROWS)
+                total += neighbor_sums(word_rows(split.distinct)[split.codes], split.bounds[1:-1], index)
         used = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T.astype(np.int64))], ["row", *axes])
 
@@ -80,7 +97,7 @@ def pooled(texts: pa.Array, vectors: np.ndarray, index: np.ndarray) -> np.ndarra
     """One row of features per text; empty texts give zeros."""
     split = words(texts)
     n = np.diff(split.bounds)
-    rows, shape_rows = _rows(split.distinct)
+    rows, shape_rows = word_rows(split.distinct), word_shape_rows(split.distinct)
     filled, starts = n > 0, split.bounds[:-1][n > 0]
     out = np.zeros((len(n), 2 * SIZE + 3), np.float32)
     if len(starts):
