@@ -181,7 +181,7 @@ def _still_apart(met: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame
             for (_, low, high), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
                 _, _, _, block, node, root, size, sketch = (np.array(c) for c in zip(*rows, strict=True))
                 for i in range(len(node) - 1):
-                    differ = np.bitwise_count(sketch[i + 1 :] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+                    differ = np.bitwise_count((sketch[i + 1 :] ^ sketch[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
                     close = differ * (100 + LEAST) <= (size[i + 1 :] + size[i]) * (100 - LEAST)
                     close &= (root[i + 1 :] != root[i]) & ((low == high) | (block[i + 1 :] != block[i]))
                     yield from ((int(node[i]), other) for other in node[i + 1 :][close].tolist())

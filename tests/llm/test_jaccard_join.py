@@ -53,6 +53,21 @@ def test_links(spark, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == expected
 
 
+def test_changed_copies_among_texts_of_common_passages(spark):
+    """Each copy shares its passages with many texts that aren't similar to it, the smallest set among them."""
+    some = random.Random(1)
+    passages = [[f"w{some.randrange(10**6)}" for _ in range(40)] for _ in range(10)]
+    docs = []
+    for i in range(150):
+        words = [w for p in some.sample(passages, 4) for w in p]
+        docs.append((2 * i, " ".join(words) + f" x{i}"))
+        for _ in range(3):
+            words[some.randrange(len(words))] = f"w{some.randrange(10**6)}"
+        docs.append((2 * i + 1, " ".join(words)))
+    rows = jaccard_join.linked_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.duplicate_groups(docs, 80)
+
+
 def test_missing_ids_and_no_documents(spark):
     text = " ".join(map(str, range(30)))
     df = spark.createDataFrame([(None, text, ""), (None, text + " x", ""), (None, "other words", ""), (5, "other words", "")], SCHEMA)
