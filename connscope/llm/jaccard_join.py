@@ -9,18 +9,19 @@ Documents link where their five-word shingles overlap by LEAST percent of the un
 2. Sets are joined on equal parts. Of more parts than the bound, a set needs only the bound
    plus one: those with most shingles, which chance and common passages make equal least often.
    If agreeing parts could all be empty ones, single shingles are joined as well.
-3. Each set that meets others is first compared with the smallest of them, which connects
-   groups of copies by few comparisons. Only where sets of different groups still meet are
-   these compared with each other, in blocks.
-4. A second sketch of fixed size rules out pairs by its Hamming distance, which bounds the
+3. A second sketch of fixed size rules out pairs by its Hamming distance, which bounds the
    difference of the sets in the same way. The others are verified on the full sets.
+4. Each set that meets others is first compared with the smallest of them, which connects
+   groups of copies by few comparisons. Sets of different groups that still meet, and whose
+   sketches are close, form families. A family is compared in blocks, and a pair is verified
+   only if nothing connects it yet, so the links are fewer than the sets.
 
 Linked documents form the connected components. No similar pair of different groups is missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -37,6 +38,7 @@ from connscope.llm.text import batches_of, mixed, rows_of, staged, text_slices
 LEAST = 80  # percent of the union
 SKETCH_BITS = 1024
 BLOCK = 1_000
+BLOCK_SHINGLES = 2_000_000
 #: Sets of sizes below LIMITS[j], and not below LIMITS[j - 1], are in band j. Partners are at most one band apart.
 LIMITS = np.array([4 * 3**j for j in range(1, 37)])
 
@@ -84,6 +86,30 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= LEAST * (len(a) + len(b) - both)
 
 
+def connecting(
+    size: np.ndarray, sketch: np.ndarray, block: np.ndarray, root: np.ndarray, group: np.ndarray, linked: Callable[[int, int], bool]
+) -> Iterator[tuple[int, int]]:
+    """Pairs of places that link and bring all links together; fewer than there are sets.
+
+    Pairs with one root, far sketches or, where there are two blocks, one block are left out.
+    ``group`` says what is connected from the start and is kept up to date.
+    """
+    two = len(block) > 0 and block.min() != block.max()
+    for i in range(len(size) - 1):
+        differ = np.bitwise_count((sketch[i + 1 :] ^ sketch[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+        close = (differ * (100 + LEAST) <= (size[i + 1 :] + size[i]) * (100 - LEAST)) & (root[i + 1 :] != root[i])
+        close &= np.minimum(size[i + 1 :], size[i]) * 100 >= np.maximum(size[i + 1 :], size[i]) * LEAST
+        if two:
+            close &= block[i + 1 :] != block[i]
+        near = np.flatnonzero(close)
+        near = i + 1 + near[np.argsort(differ[near], kind="stable")]
+        while len(near := near[group[near] != group[i]]):
+            j, near = int(near[0]), near[1:]
+            if linked(i, j):
+                group[group == group[j]] = group[i]
+                yield i, j
+
+
 def _plain(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
 
@@ -139,6 +165,20 @@ def _near(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.distinct().join(a, "a").join(b, "b").where(sized & close).select("a", "b")
 
 
+def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of wanted with the full set of their text in place of doc_id and text_key."""
+    kept = [c for c in wanted.columns if c not in ("doc_id", "text_key")]
+
+    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                held = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.select(kept).columns, held], [*kept, "shingles"])
+
+    texts = matching(_plain(docs), ["doc_id", "text_key"], wanted).select(*kept, "text")
+    return texts.mapInArrow(full, wanted.select(*kept).schema.add("shingles", "binary"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar, by their full sets.
 
@@ -146,12 +186,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     partners is sent to several tasks.
     """
 
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                held = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("set_key"), part.column("goals"), held], ["set_key", "goals", "shingles"])
-
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links() -> Iterator[tuple[int, int]]:
             for (b, _), rows in groupby(rows_of(batches), itemgetter(0, 1)):
@@ -166,29 +200,23 @@ def _verified(docs: DataFrame, pairs: DataFrame, sets: DataFrame) -> DataFrame:
     selves = goals.select(F.col("b").alias("set_key"), "b", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("share"))
     wanted = others.union(selves).groupBy("set_key").agg(F.collect_list(F.struct("b", "share")).alias("goals"))
     wanted = staged(wanted.join(sets, "set_key").select("set_key", "doc_id", "text_key", "goals"), "candidate-sets")
-    texts = matching(_plain(docs), ["doc_id", "text_key"], wanted).select("set_key", "goals", "text")
-    held = texts.mapInArrow(full, "set_key long, goals array<struct<b: long, share: int>>, shingles binary")
-    sent = held.select(F.explode("goals").alias("goal"), "set_key", "shingles").select("goal.b", "goal.share", "set_key", "shingles")
+    sent = _full_sets(docs, wanted).select(F.explode("goals").alias("goal"), "set_key", "shingles").select("goal.b", "goal.share", "set_key", "shingles")
     met = sent.repartition("b", "share").sortWithinPartitions("b", "share", F.col("set_key") != F.col("b"))
     return staged(met.mapInArrow(check, "a long, b long"), "links")
 
 
-def _still_apart(met: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) that meet in ``met``, aren't connected by links, and may be similar by size and sketch."""
+def _still_apart(met: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that hold together all sets which meet in ``met``, have different roots and close sketches."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs() -> Iterator[tuple[int, int]]:
-            for (_, low, high), rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
+            for _, rows in groupby(rows_of(batches), itemgetter(0, 1, 2)):
                 _, _, _, block, node, root, size, sketch = (np.array(c) for c in zip(*rows, strict=True))
-                for i in range(len(node) - 1):
-                    differ = np.bitwise_count((sketch[i + 1 :] ^ sketch[i]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-                    close = differ * (100 + LEAST) <= (size[i + 1 :] + size[i]) * (100 - LEAST)
-                    close &= (root[i + 1 :] != root[i]) & ((low == high) | (block[i + 1 :] != block[i]))
-                    yield from ((int(node[i]), other) for other in node[i + 1 :][close].tolist())
+                for i, j in connecting(size, sketch, block, root, np.arange(len(node)), lambda i, j: True):
+                    yield int(node[i]), int(node[j])
 
         yield from batches_of(pairs(), pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
-    roots = connected_components(links)
     nodes = met.select("key", "node").union(met.select("key", F.col("hub").alias("node"))).distinct()
     rooted = nodes.join(roots.withColumnRenamed("node", "_n"), F.col("node") == F.col("_n"), "left")
     rooted = staged(rooted.select("key", "node", F.coalesce("root", "node").alias("root")), "meetings-by-group")
@@ -196,14 +224,41 @@ def _still_apart(met: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame
     open_keys = rooted.groupBy("key").agg(F.count("*").alias("n"), F.min("root").alias("_least"), F.max("root").alias("_most"))
     open_keys = open_keys.where("n > 2 and _least <> _most").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks"))
     facts = sets.select(F.col("set_key").alias("node"), "n_shingles", "sketch")
-    rows = rooted.join(open_keys, "key").join(facts, "node").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int"))
-    # a block meets itself (pair i, i) and every other one (pair i, j)
-    paired = rows.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    paired = paired.select("key", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "node", "root", "n_shingles", "sketch")
-    ordered = paired.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+    paired = _block_pairs(rooted.join(open_keys, "key").join(facts, "node"), "node")
+    paired = paired.select("key", "low", "high", "block", "node", "root", "n_shingles", "sketch")
+    ordered = paired.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high", "node")
     return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _block_pairs(rows: DataFrame, node: str) -> DataFrame:
+    """Deal rows to n_blocks blocks: a block meets itself (low = high) and every other one."""
+    blocks = rows.withColumn("block", F.pmod(F.xxhash64(node), F.col("n_blocks")).cast("int"))
+    paired = blocks.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    return paired.withColumns({"low": F.least("block", "_other"), "high": F.greatest("block", "_other")})
+
+
+def _family_links(docs: DataFrame, pairs: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b), by full sets, that connect what is similar among the sets which ``pairs`` hold together."""
+
+    def link(table: pa.Table) -> pa.Table:
+        rows = {k: r for k, *r in zip(*(table.column(c).to_pylist() for c in ("set_key", "root", "block", "shingles")), strict=True)}
+        keys = sorted(rows)
+        root, block = (np.array([rows[k][i] for k in keys], np.int64) for i in (0, 1))
+        full = [np.frombuffer(rows[k][2], np.uint64) for k in keys]
+        size, sketch = np.array([len(s) for s in full], np.int64), np.stack([parity_sketch(s) for s in full])
+        links = [(keys[i], keys[j]) for i, j in connecting(size, sketch, block, root, root.copy(), lambda i, j: similar(full[i], full[j]))]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    families = connected_components(pairs).select(F.col("node").alias("set_key"), F.col("root").alias("family"))
+    members = families.join(sets.drop("sketch"), "set_key").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    members = staged(members.withColumn("root", F.coalesce("root", "set_key")), "family-members")
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("family").agg(n_blocks.alias("n_blocks"))
+    wanted = members.join(sizes, "family").select("set_key", "doc_id", "text_key", "root", "family", "n_blocks")
+    paired = _block_pairs(staged(_full_sets(docs, wanted), "family-sets"), "set_key")
+    return staged(paired.groupBy("family", "low", "high").applyInArrow(link, "a long, b long"), "family-links")
+
+
 def linked_documents(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id that links reach.
 
@@ -223,7 +278,8 @@ def linked_documents(docs: DataFrame) -> DataFrame:
     met = staged(_meetings(single.select(F.explode("keys").alias("key"), F.col("set_key").alias("node"))), "meetings")
 
     links = _verified(docs, _near(met.select(F.col("node").alias("a"), F.col("hub").alias("b")), sets), sets)
-    links = links.union(_verified(docs, _still_apart(met, links, sets), sets))
+    roots = connected_components(links)
+    links = links.union(_family_links(docs, _still_apart(met, roots, sets), roots, sets))
     grouped = sets.select("set_key", "doc_id").join(connected_components(links), F.col("set_key") == F.col("node"), "left")
     grouped = staged(grouped.select("set_key", "doc_id", F.coalesce("root", "set_key").alias("root")), "linked-sets")
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))

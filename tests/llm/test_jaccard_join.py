@@ -68,6 +68,18 @@ def test_changed_copies_among_texts_of_common_passages(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == plain.duplicate_groups(docs, 80)
 
 
+def test_few_pairs_connect_a_group():
+    draws = np.random.default_rng(4)
+    base = draws.integers(0, 1 << 63, 300, np.uint64) * np.uint64(2)
+    sets = [np.unique(np.concatenate((base[i % 7 :], draws.integers(0, 1 << 63, 9, np.uint64)))) for i in range(80)]
+    size, sketch = np.array([len(s) for s in sets]), np.stack([jaccard_join.parity_sketch(s) for s in sets])
+    places = np.arange(80)
+    for block in (places * 0, places % 2):
+        group = places.copy()
+        found = list(jaccard_join.connecting(size, sketch, block, places, group, lambda i, j: jaccard_join.similar(sets[i], sets[j])))
+        assert len(found) == 79 and len(set(group.tolist())) == 1
+
+
 def test_missing_ids_and_no_documents(spark):
     text = " ".join(map(str, range(30)))
     df = spark.createDataFrame([(None, text, ""), (None, text + " x", ""), (None, "other words", ""), (5, "other words", "")], SCHEMA)
