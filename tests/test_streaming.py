@@ -64,3 +64,12 @@ def test_stream_scores_equal_the_batch_table(spark, data_dir):
     assert joined.count() == table.count()
     differing = joined.where(" OR ".join(f"NOT (t_{c} <=> {c})" for c in cols))
     assert differing.count() == 0
+
+
+def test_folders_may_be_named_like_files(spark, data_dir, scratch):
+    for name in ("labeled", "unlabeled"):
+        lines = spark.read.parquet(f"{data_dir}/sf0.001/{name}_connections.parquet")
+        lines.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    landed = ingest_raw_connections(spark, f"{scratch}/labeled.parquet", f"{scratch}/unlabeled.parquet", f"{scratch}/t", f"{scratch}/c")
+    assert landed.groupBy("source").count().count() == 2
+    assert landed.count() == sum(spark.read.parquet(f"{scratch}/{n}.parquet").count() for n in ("labeled", "unlabeled"))
