@@ -1,9 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from connscope.operators.capping import Fence
+from connscope.schema import NUMERIC_COLUMNS
 from connscope.sources.raw import MissingColumnError
 from connscope.streaming.attack_counts import stream_attack_counts
 from connscope.streaming.ingest import ingest_raw_connections
+from connscope.streaming.scoring import stream_score_connections
 
 
 def test_ingest_exactly_once_across_restarts(spark, data_dir, scratch):
@@ -73,3 +76,12 @@ def test_folders_may_be_named_like_files(spark, data_dir, scratch):
     landed = ingest_raw_connections(spark, f"{scratch}/labeled.parquet", f"{scratch}/unlabeled.parquet", f"{scratch}/t", f"{scratch}/c")
     assert landed.groupBy("source").count().count() == 2
     assert landed.count() == sum(spark.read.parquet(f"{scratch}/{n}.parquet").count() for n in ("labeled", "unlabeled"))
+
+
+def test_scores_of_folders_named_like_files(spark, data_dir, scratch):
+    for name in ("labeled", "unlabeled"):
+        lines = spark.read.parquet(f"{data_dir}/sf0.001/{name}_connections.parquet").limit(200)
+        lines.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    fences = {c: Fence(c, 0.0, 1.0, 0.0, 1e9) for c in NUMERIC_COLUMNS}
+    paths = [f"{scratch}/{name}.parquet" for name in ("labeled", "unlabeled")]
+    assert stream_score_connections(spark, *paths, fences, 10.0, 100.0, f"{scratch}/t", f"{scratch}/c").count() == 400
