@@ -55,8 +55,8 @@ def _agree(first: Column, n: Column) -> Column:
     """For n words of ``_item`` from ``first``: 1 where the document has the word there or one place off, else 0."""
 
     def same(word: Column, i: Column) -> Column:
-        at = i + first + F.col("start")
-        near = F.slice("_words", F.greatest(at, F.lit(1)), F.greatest(F.least(at + 2, F.lit(3)), F.lit(0)))
+        at = i + first + F.col("_under")
+        near = F.slice("_under_words", F.greatest(at, F.lit(1)), F.greatest(F.least(at + 2, F.lit(3)), F.lit(0)))
         return F.array_contains(near, word).cast("int")
 
     return F.transform(F.slice("_item", first + 1, n), same)
@@ -94,14 +94,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     enough = F.when(_sum(_agree(first, n)) >= least, stretches[0])
 
     def in_place(word: Column, i: Column) -> Column:
-        return F.when(i + F.col("start") >= 0, word == F.get("_words", i + F.col("start")))
+        return F.when(i + F.col("_under") >= 0, word == F.get("_under_words", i + F.col("_under")))
+
+    # A text can have as many hits as words: each takes along the words under its item, one more on each side, not the whole text.
+    begin = F.greatest(F.col("start") - 1, F.lit(0))
+    under = F.slice("_words", begin + 1, F.greatest(F.col("start") + F.col("_size") + 1 - begin, F.lit(0)))
 
     found = []
     for group in range(groups):
         part = pieces.where(F.col("group") == group)
         seeds = part.select("item_id", "piece", "_words", F.explode(_places()).alias("_at"))
-        seeds = seeds.select("item_id", "piece", "_at", F.explode(_seeds(F.col("_at"))).alias("seed")).distinct()
+        seeds = seeds.select("item_id", "piece", "_at", F.size("_words").alias("_size"), F.explode(_seeds(F.col("_at"))).alias("seed")).distinct()
         hits = windows.join(F.broadcast(seeds), "seed").withColumn("start", F.col("at") - F.col("_at"))
+        hits = hits.select("doc_id", "text_key", "item_id", "piece", "_at", "start", (F.col("start") - begin).alias("_under"), under.alias("_under_words"))
         whole = part.select("item_id", "piece", F.col("_words").alias("_item"))
         checked = hits.join(F.broadcast(whole), ["item_id", "piece"]).where(enough)
         matched, straight = _sum(_agree(F.lit(0), F.size("_item"))), F.size(F.filter("_item", in_place))

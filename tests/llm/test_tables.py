@@ -80,6 +80,14 @@ def test_passages_do_not_depend_on_the_length_of_the_item(spark):
     assert {name: found.get(i) for i, name in enumerate(texts)} == {name: item for name, (_, item) in texts.items()}
 
 
+def test_a_long_text_full_of_a_passage_fits_into_memory(spark):
+    """60,000 hits in a text of 20,000 words: copies of the whole text for each would take about 19 GB."""
+    item = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, "intro " + " ".join([item] * 667))], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([("b", item)], "item_id string, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.matched) for r in found] == [(1, "b", 1, 30)]
+
+
 def test_mixing_reaches_the_weights(spark):
     text = "w " * 50
     rows = [(i, text, "en" if i % 4 else "de", f"s{i % 3}", 0) for i in range(1200)]
