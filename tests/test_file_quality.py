@@ -1,5 +1,7 @@
 """Quality alerts, drift, model comparison and CSV against plain computations on rows made up for the tests."""
 
+import glob
+import gzip
 import random
 
 import pytest
@@ -83,3 +85,11 @@ def test_csv_gives_back_every_value(spark, scratch):
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/csv", df.schema).collect())) == rows
     write_csv(df.where("false"), f"{scratch}/empty")
     assert read_csv(spark, f"{scratch}/empty", df.schema).collect() == []
+
+
+def test_csv_is_compressed_under_its_column_names(spark, scratch):
+    write_csv(spark.range(0, 2000, 1, 2).selectExpr("id", "'tcp' AS protocol_type"), f"{scratch}/csv")
+    files = glob.glob(f"{scratch}/csv/part-*")
+    texts = [gzip.open(f, "rt", encoding="utf-8").read().splitlines() for f in files]
+    assert len(files) == 2 and all(lines[0] == "id,protocol_type" for lines in texts)
+    assert sorted(int(line.split(",")[0]) for lines in texts for line in lines[1:]) == list(range(2000))
