@@ -37,6 +37,13 @@ def test_a_bad_file_alerts_and_a_lone_one_never(spark):
     assert value["labeled", 9, "invalid"] == 5 / 380 and value["labeled", 9, "repeated"] == 0.2
 
 
+def test_lines_are_read_once_for_values_and_fences(spark):
+    row = {"rec_id": 1, "batch_id": 1, "class": "normal", **dict.fromkeys(FEATURE_COLUMNS, "1")}
+    lines = spark.createDataFrame([row])
+    alerts = file_quality_alerts(lines, lines.drop("class"), deduplicate(tag_and_combine(lines, lines.drop("class"))))
+    assert "same_srv_rate" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_drift_is_the_largest_gap(spark):
     some = random.Random(2)
     rows = [(some.choice([0, 0, 1]), 5, some.choice([0, 0, 0, 7, some.randrange(40)]), some.random()) for _ in range(400)]
