@@ -85,3 +85,13 @@ def test_scores_of_folders_named_like_files(spark, data_dir, scratch):
     fences = {c: Fence(c, 0.0, 1.0, 0.0, 1e9) for c in NUMERIC_COLUMNS}
     paths = [f"{scratch}/{name}.parquet" for name in ("labeled", "unlabeled")]
     assert stream_score_connections(spark, *paths, fences, 10.0, 100.0, f"{scratch}/t", f"{scratch}/c").count() == 400
+
+
+def test_tables_of_several_files_are_scored(spark, data_dir, scratch):
+    paths = []
+    for name in ("labeled_connections.parquet", "unlabeled_connections.parquet"):  # folders, named like a file
+        paths.append(f"{scratch}/in/{name}")
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}").repartition(3).write.parquet(paths[-1])
+    fences = {c: Fence(c, 0.0, 0.0, 0.0, 1000.0) for c in NUMERIC_COLUMNS}
+    scores = stream_score_connections(spark, *paths, fences, 10.0, 100.0, f"{scratch}/scores", f"{scratch}/progress")
+    assert scores.count() == spark.read.parquet(*paths).count()
