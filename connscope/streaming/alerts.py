@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connscope.schema import BATCH_ID, REC_ID
+from connscope.session import default_partitions, wide_row_settings
 from connscope.sources.fits import ScoringFit
 from connscope.streaming.ingest import landed_lines, raw_line_stream
 from connscope.streaming.scoring import scored_lines
@@ -45,15 +46,16 @@ def stream_threat_alerts(
         landed_lines(raw_line_stream(spark, unlabeled_path, False, max_files_per_trigger), False)
     )
     high = scored_lines(lines, fit.fences, fit.c33, fit.c66, fit.policy).where("threat_level = 'High'")
-    query = (
-        with_origin(high.select(*ALERT), manifests)
-        .writeStream.format("parquet")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
+    with wide_row_settings(spark, default_partitions(spark)):  # a stream keeps the settings it was started with
+        query = (
+            with_origin(high.select(*ALERT), manifests)
+            .writeStream.format("parquet")
+            .option("path", table_path)
+            .option("checkpointLocation", checkpoint_path)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     alerts = spark.read.schema(ALERT_SCHEMA).parquet(table_path)
     late = with_origin(alerts.where("sensor is null").drop(*ORIGIN), manifests)
